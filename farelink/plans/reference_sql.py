@@ -4,6 +4,13 @@ Each ``<name>.sql`` file in the ``sql`` folder beside this module reads
 the tables as views under their own names and uses a plain inequality
 join where a link is needed, so it is independent of the cell-bucketed
 plan it checks. Tests compare the Spark queries with it.
+
+Shared steps are kept once, in files whose names start with ``_``, and
+placed where a query names them:
+
+* ``{clean_links}``: clean trips of ``taxi_trips`` and their default links;
+* ``{csv_classified}``: every body line of ``trip_csv_lines`` parsed and classified;
+* ``{clean_links_csv}``: both of the above, the links built from the loaded CSV rows.
 """
 
 from __future__ import annotations
@@ -13,17 +20,24 @@ import os
 _SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 
+def _read(name: str) -> str:
+    with open(os.path.join(_SQL_DIR, name), encoding="utf-8") as handle:
+        return handle.read().strip()
+
+
 def reference_sql(name: str) -> str | None:
     """The reference SQL text for query ``name``, or None when there is none."""
-    path = os.path.join(_SQL_DIR, f"{name}.sql")
-    if not os.path.exists(path):
+    if not os.path.exists(os.path.join(_SQL_DIR, f"{name}.sql")):
         return None
-    with open(path, encoding="utf-8") as handle:
-        text = handle.read()
-    common = os.path.join(_SQL_DIR, "_clean_links.sql")
+    text = _read(f"{name}.sql")
+    if "{clean_links_csv}" in text:
+        loaded = "csv_loaded AS (SELECT * FROM csv_classified WHERE kind = 'loaded'),\n"
+        links = _read("_clean_links.sql").replace("FROM taxi_trips", "FROM csv_loaded")
+        text = text.replace("{clean_links_csv}", _read("_csv_classified.sql") + ",\n" + loaded + links)
     if "{clean_links}" in text:
-        with open(common, encoding="utf-8") as handle:
-            text = text.replace("{clean_links}", handle.read().strip())
+        text = text.replace("{clean_links}", _read("_clean_links.sql"))
+    if "{csv_classified}" in text:
+        text = text.replace("{csv_classified}", _read("_csv_classified.sql"))
     return text
 
 

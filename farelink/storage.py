@@ -3,24 +3,38 @@
 Jobs that write read the shared folder named by the session setting
 ``spark.checkpoint.dir`` (set on a cluster to a location every executor
 can reach) and take a fresh subfolder per run, so reruns never clash and
-nothing outside the run's own folder is ever removed.
+nothing outside the run's own folder is ever removed. Only a session
+whose master is local, and so has a single machine, may run without the
+setting; it is then given a new folder of its own under the system's
+temporary folder.
 """
 
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises when the session names none."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
+    """The session's shared checkpoint folder.
+
+    Raises when a cluster session names none; a local session without the
+    setting gets a new scratch folder, recorded in the setting for reuse.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if not _is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    folder = tempfile.mkdtemp(prefix="farelink-")
+    spark.conf.set("spark.checkpoint.dir", folder)
     return folder
 
 
@@ -35,3 +49,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of job ``name`` under the shared folder."""
     return os.path.join(shared_dir(spark), "farelink", f"{name}-{uuid.uuid4().hex}")
+
+
+def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` (a folder this run owns) and return the table read back.
+
+    Reading back cuts the lineage: later steps start from the written
+    files, so a lost executor costs a re-read, not a recomputation.
+    """
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path)
