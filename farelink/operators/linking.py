@@ -61,13 +61,25 @@ def link_trips(trips: DataFrame, duration: timedelta | int | float = DEFAULT_DUR
     Columns: ``from_*`` then ``to_*``, each the keep columns and the eight
     trip columns.
     """
+    return link_pairs(trips, trips, duration, distance_m, cell_factor, keep)
+
+
+def link_pairs(froms: DataFrame, tos: DataFrame, duration: timedelta | int | float = DEFAULT_DURATION,
+               distance_m: float = DEFAULT_DISTANCE_M, cell_factor: int = 2,
+               keep: tuple[str, ...] = ()) -> DataFrame:
+    """Links from the dropoffs of ``froms`` to the pickups of ``tos``.
+
+    ``link_trips`` is the case ``froms = tos``. Linking new trips to
+    trips already linked uses the two directions separately, so that the
+    links among the old trips are not computed again.
+    """
     window_us = duration_micros(duration)
     delta = delta_degrees(distance_m)
     if int(cell_factor) < 1:
         raise ValueError("cell_factor must be >= 1")
     keep = tuple(keep)
-    a = _side(trips, "from_", keep)
-    b = _side(trips, "to_", keep)
+    a = _side(froms, "from_", keep)
+    b = _side(tos, "to_", keep)
     out_columns = [f"from_{c}" for c in keep + TRIP_COLUMNS] + [f"to_{c}" for c in keep + TRIP_COLUMNS]
     if window_us == 0:
         nulls = [F.lit(None).cast(b.schema[c].dataType).alias(c) for c in b.columns]

@@ -10,7 +10,8 @@ placed where a query names them:
 
 * ``{clean_links}``: clean trips of ``taxi_trips`` and their default links;
 * ``{csv_classified}``: every body line of ``trip_csv_lines`` parsed and classified;
-* ``{clean_links_csv}``: both of the above, the links built from the loaded CSV rows.
+* ``{clean_links_csv}``: both of the above, the links built from the loaded CSV rows;
+* ``{feed_links}``: the trip feed's rows with their status and the links among loaded ones.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ def reference_sql(name: str) -> str | None:
         text = text.replace("{clean_links_csv}", _read("_csv_classified.sql") + ",\n" + loaded + links)
     if "{clean_links}" in text:
         text = text.replace("{clean_links}", _read("_clean_links.sql"))
+    if "{feed_links}" in text:
+        text = text.replace("{feed_links}", _read("_feed_links.sql"))
     if "{csv_classified}" in text:
         text = text.replace("{csv_classified}", _read("_csv_classified.sql"))
     return text

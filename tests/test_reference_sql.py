@@ -13,7 +13,7 @@ import os
 import duckdb
 import pytest
 
-from farelink.plans import csv_reports, jobs, link_reports, trip_reports
+from farelink.plans import csv_reports, jobs, link_reports, stream_reports, trip_reports
 from farelink.plans.reference_sql import available, reference_sql
 from helpers import _norm
 
@@ -26,6 +26,14 @@ QUERIES = {
     "csv_ingest_quarantine": csv_reports.quarantine_report,
     "csv_file_report": csv_reports.file_report,
     "trip_table_build": jobs.build_trip_table,
+    "stream_trip_ingest": stream_reports.stream_trip_ingest,
+    "stream_feed_dedup": stream_reports.stream_feed_dedup,
+    "stream_quarantine": stream_reports.stream_quarantine,
+    "stream_link_feed": stream_reports.stream_link_feed,
+    "stream_hourly_link_counts": stream_reports.stream_hourly_link_counts,
+    "stream_link_summary": stream_reports.stream_link_summary,
+    "stream_pickup_stand_counts": stream_reports.stream_pickup_stand_counts,
+    "feed_lateness_report": stream_reports.feed_lateness_report,
     "link_table_build": jobs.build_link_table,
     "trip_folder_export": jobs.export_trip_folder,
     "valid_latitude": trip_reports.valid_pickup_latitude,
