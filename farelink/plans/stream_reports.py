@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from farelink.operators.report import utc_hour_start
 from farelink.sources.tables import read_table, table_path
 from farelink.storage import run_dir
-from farelink.streaming import feed
+from farelink.streaming import csv_files, feed
 
 
 def run_feed(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> str:
@@ -78,3 +78,12 @@ def feed_lateness_report(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("tpep_dropoff_datetime").isNull()).alias("null_dropoff"),
         F.max(F.when(first, lag)).alias("max_lag_seconds"),
     )
+
+
+def stream_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the trip CSV lines as they land, each file once, into the raw table."""
+    out = run_dir(spark, "csv_stream")
+    job = csv_files.CsvIngestJob(out)
+    job.run(csv_files.line_stream(spark, table_path(folder, "trip_csv_lines")),
+            os.path.join(out, "_checkpoint")).awaitTermination()
+    return csv_files.loaded_rows(spark, out)

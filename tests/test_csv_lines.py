@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from farelink.schema import RAW_COLUMNS
 from farelink.sources import csv_lines
@@ -75,3 +76,28 @@ def test_bad_header_quarantines_every_body_line(spark):
 def test_repeated_identical_lines_give_repeated_rows(spark):
     lines = _lines(spark, {0: [HEADER, GOOD, GOOD, GOOD]})
     assert csv_lines.loaded_lines(lines).count() == 3
+
+
+def test_stream_loads_each_landed_file_once(spark, tmp_path):
+    from farelink.streaming import csv_files
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    out = str(tmp_path / "out")
+    checkpoint = str(tmp_path / "checkpoint")
+
+    def land(name, files):
+        _lines(spark, files).coalesce(1).write.parquet(str(tmp_path / "tmp" / name))
+        part = next(p for p in os.listdir(tmp_path / "tmp" / name) if p.endswith(".parquet"))
+        os.replace(tmp_path / "tmp" / name / part, landing / f"{name}.parquet")
+
+    land("a", {0: [HEADER, GOOD, GOOD.replace("1,N,", "abc,N,")]})
+    land("b", {1: [HEADER.lower(), GOOD, ""]})
+    csv_files.CsvIngestJob(out).run(csv_files.line_stream(spark, str(landing)), checkpoint).awaitTermination()
+    # The same file lands again under a new name, with a new file: only the new one loads.
+    land("c", {1: [HEADER, GOOD, GOOD], 2: [HEADER, GOOD]})
+    csv_files.CsvIngestJob(out).run(csv_files.line_stream(spark, str(landing)), checkpoint).awaitTermination()
+    rows = sorted((r.file_id, r.line_no) for r in csv_files.loaded_rows(spark, out).collect())
+    assert rows == [(0, 2), (1, 2), (2, 2)]
+    assert [(r.file_id, r.line_no, r.reason) for r in csv_files.quarantined(spark, out).collect()] == [
+        (0, 3, "bad_value")]

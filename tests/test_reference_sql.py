@@ -34,6 +34,7 @@ QUERIES = {
     "stream_link_summary": stream_reports.stream_link_summary,
     "stream_pickup_stand_counts": stream_reports.stream_pickup_stand_counts,
     "feed_lateness_report": stream_reports.feed_lateness_report,
+    "stream_csv_ingest": stream_reports.stream_csv_ingest,
     "link_table_build": jobs.build_link_table,
     "trip_folder_export": jobs.export_trip_folder,
     "valid_latitude": trip_reports.valid_pickup_latitude,
