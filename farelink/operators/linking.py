@@ -117,6 +117,32 @@ def link_pairs(froms: DataFrame, tos: DataFrame, duration: timedelta | int | flo
     return windows.join(pickups, on, "inner").select(*out_columns)
 
 
+def links_touching(new: DataFrame, old: DataFrame | None, duration: timedelta | int | float = DEFAULT_DURATION,
+                   distance_m: float = DEFAULT_DISTANCE_M, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The links among ``old`` ∪ ``new`` that have at least one end in ``new``.
+
+    ``old`` trips are already linked among themselves, so only three joins
+    remain: new to new, old to new and new to old. Old trips are read only
+    in the time range the new ones can reach (four bounds taken from the
+    new trips), which Parquet statistics turn into skipped row groups.
+    """
+    parts = [link_pairs(new, new, duration, distance_m, keep=keep)]
+    if old is not None:
+        bounds = new.agg(F.min("pickup_time"), F.max("pickup_time"),
+                         F.min("dropoff_time"), F.max("dropoff_time")).first()
+        if bounds[0] is not None:
+            reach = timedelta(microseconds=duration_micros(duration))
+            # Earlier dropoffs a new pickup can follow, and pickups a new dropoff can precede.
+            old_from = old.where(F.col("dropoff_time").between(bounds[0] - reach, bounds[1]))
+            old_to = old.where(F.col("pickup_time").between(bounds[2], bounds[3] + reach))
+            parts.append(link_pairs(old_from, new, duration, distance_m, keep=keep))
+            parts.append(link_pairs(new, old_to, duration, distance_m, keep=keep))
+    links = parts[0]
+    for p in parts[1:]:
+        links = links.unionByName(p)
+    return links
+
+
 def same_location(links: DataFrame) -> Column:
     """True when a's dropoff and b's pickup have exactly equal coordinates."""
     return F.coalesce(

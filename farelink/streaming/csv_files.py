@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from farelink.storage import path_exists
 from farelink.schema import RAW_COLUMNS
 from farelink.sources.csv_lines import classified_lines
 
@@ -38,11 +39,6 @@ def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1)
     return spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
 
 class CsvIngestJob:
     """Loads landed CSV line files into the raw and quarantine tables under ``out``."""
@@ -58,7 +54,7 @@ class CsvIngestJob:
         """Handle one micro-batch; safe to run again for the same ``batch_id``."""
         spark = batch.sparkSession
         lines = batch.select("file_id", "line_no", "line")
-        if _exists(spark, self._path("files")):
+        if path_exists(spark, self._path("files")):
             done = (spark.read.schema("file_id bigint, batch bigint").parquet(self._path("files"))
                     .where(F.col("batch") < batch_id).select("file_id"))
             lines = lines.join(done, "file_id", "left_anti")

@@ -41,11 +41,12 @@ from farelink.operators.linking import (
     DEFAULT_DURATION,
     link_distance_m,
     link_gap_seconds,
-    link_pairs,
+    links_touching,
     same_location,
 )
 from farelink.operators.regions import duration_micros
 from farelink.operators.report import utc_date, utc_hour_start
+from farelink.storage import path_exists
 from farelink.schema import RAW_COLUMNS, RAW_FIELDS, TRIP_COLUMNS, TRIP_SOURCE
 
 FEED_SCHEMA = T.StructType(
@@ -115,7 +116,8 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1)
             .parquet(path))
 
 
-def _trip_shape(records: DataFrame) -> DataFrame:
+def trip_shape(records: DataFrame) -> DataFrame:
+    """feed_offset and the eight trip columns of feed records."""
     return records.select("feed_offset", *[F.col(TRIP_SOURCE[c]).alias(c) for c in TRIP_COLUMNS])
 
 
@@ -124,15 +126,10 @@ def _folder(out: str, name: str, batch_id: int | None = None) -> str:
     return base if batch_id is None else os.path.join(base, f"batch={batch_id}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
 
 def _stored_records(spark: SparkSession, out: str, before_batch: int) -> DataFrame | None:
     path = _folder(out, "records")
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     return spark.read.schema(_RECORD_SCHEMA).parquet(path).where(F.col("batch") < before_batch)
 
@@ -203,27 +200,14 @@ class FeedJob:
             classified.where(F.col("status") == "resend").select("feed_offset", "received_at"))
         self._write(resends, "resends", batch_id)
 
-        new_trips = _trip_shape(records.where(F.col("status") == "loaded"))
+        new_trips = trip_shape(records.where(F.col("status") == "loaded"))
         links = self._write(self._new_links(spark, new_trips, batch_id), "links", batch_id)
         self._write_aggregates(new_trips, links, batch_id)
 
     def _new_links(self, spark: SparkSession, new_trips: DataFrame, batch_id: int) -> DataFrame:
-        keep = ("feed_offset",)
-        parts = [link_pairs(new_trips, new_trips, self.duration, self.distance_m, keep=keep)]
         stored = _stored_records(spark, self.out, batch_id)
-        bounds = new_trips.agg(F.min("pickup_time"), F.max("pickup_time"),
-                               F.min("dropoff_time"), F.max("dropoff_time")).first()
-        if stored is not None and bounds[0] is not None:
-            old = _trip_shape(stored.where(F.col("status") == "loaded"))
-            reach = timedelta(microseconds=self.window_us)
-            # Earlier dropoffs a new pickup can follow, and earlier pickups a new dropoff can precede.
-            old_from = old.where(F.col("dropoff_time").between(bounds[0] - reach, bounds[1]))
-            old_to = old.where(F.col("pickup_time").between(bounds[2], bounds[3] + reach))
-            parts.append(link_pairs(old_from, new_trips, self.duration, self.distance_m, keep=keep))
-            parts.append(link_pairs(new_trips, old_to, self.duration, self.distance_m, keep=keep))
-        links = parts[0]
-        for p in parts[1:]:
-            links = links.unionByName(p)
+        old = None if stored is None else trip_shape(stored.where(F.col("status") == "loaded"))
+        links = links_touching(new_trips, old, self.duration, self.distance_m, keep=("feed_offset",))
         return links.select(
             F.col("from_feed_offset").alias("from_offset"),
             F.col("to_feed_offset").alias("to_offset"),
@@ -272,7 +256,7 @@ class FeedJob:
 
 def _read(spark: SparkSession, out: str, name: str, schema: str) -> DataFrame:
     path = _folder(out, name)
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path)
 
@@ -280,7 +264,7 @@ def _read(spark: SparkSession, out: str, name: str, schema: str) -> DataFrame:
 def loaded_trips(spark: SparkSession, out: str) -> DataFrame:
     """The clean trip table the feed loaded: feed_offset and the eight trip columns."""
     records = spark.read.schema(_RECORD_SCHEMA).parquet(_folder(out, "records"))
-    return _trip_shape(records.where(F.col("status") == "loaded"))
+    return trip_shape(records.where(F.col("status") == "loaded"))
 
 
 def first_arrivals(spark: SparkSession, out: str) -> DataFrame:
