@@ -13,7 +13,7 @@ import os
 import duckdb
 import pytest
 
-from farelink.plans import csv_reports, jobs, link_reports, link_store, stream_reports, trip_reports
+from farelink.plans import chain_reports, csv_reports, jobs, link_reports, link_store, stream_reports, trip_reports
 from farelink.plans.reference_sql import available, reference_sql
 from helpers import _norm
 
@@ -36,6 +36,8 @@ QUERIES = {
     "feed_lateness_report": stream_reports.feed_lateness_report,
     "stream_csv_ingest": stream_reports.stream_csv_ingest,
     "link_upsert_merge": link_store.link_upsert_merge,
+    "trip_chains": chain_reports.trip_chains,
+    "chain_length_histogram": chain_reports.chain_length_histogram,
     "link_table_build": jobs.build_link_table,
     "trip_folder_export": jobs.export_trip_folder,
     "valid_latitude": trip_reports.valid_pickup_latitude,
