@@ -51,6 +51,44 @@ def clean_condition(
     )
 
 
+def latitude_filter(c: Column) -> Column:
+    """``valid_latitude_expr`` for filters: NULL instead of false, and pushable to Parquet.
+
+    Row-group statistics ignore NaN, but a NaN latitude fails the range
+    anyway, so skipping a row group on these bounds never drops a valid row.
+    """
+    return (c != 0) & (c >= -90.0) & (c <= 90.0)
+
+
+def longitude_filter(c: Column) -> Column:
+    """``valid_longitude_expr`` for filters: NULL instead of false, and pushable to Parquet."""
+    return (c != 0) & (c >= -180.0) & (c <= 180.0)
+
+
+def clean_filter(
+    pickup_time: str = "tpep_pickup_datetime",
+    dropoff_time: str = "tpep_dropoff_datetime",
+    distance: str = "trip_distance",
+    pickup_lat: str = "pickup_latitude",
+    pickup_lng: str = "pickup_longitude",
+    dropoff_lat: str = "dropoff_latitude",
+    dropoff_lng: str = "dropoff_longitude",
+) -> Column:
+    """``clean_condition`` for ``where``: the coordinate bounds reach the Parquet scan.
+
+    The distance rule is not pushed: NaN passes it, and statistics that
+    ignore NaN could otherwise skip a row group holding only NaN distances.
+    """
+    return (
+        positive_distance_expr(F.col(distance))
+        & distinct_times_expr(F.col(pickup_time), F.col(dropoff_time))
+        & latitude_filter(F.col(pickup_lat))
+        & latitude_filter(F.col(dropoff_lat))
+        & longitude_filter(F.col(pickup_lng))
+        & longitude_filter(F.col(dropoff_lng))
+    )
+
+
 # Each cleaning rule on its own, by name, over raw column names.
 def rule_failures() -> dict[str, Column]:
     """Per rule, a boolean that is true when the rule rejects the row."""

@@ -14,21 +14,22 @@ from pyspark.sql import functions as F
 
 from farelink.functions.validity import (
     clean_condition,
+    clean_filter,
+    latitude_filter,
+    longitude_filter,
     rule_failures,
-    valid_latitude_expr,
-    valid_longitude_expr,
 )
 from farelink.schema import RAW_COLUMNS, TRIP_COLUMNS, TRIP_SOURCE
 
 
 def valid_latitude(raw: DataFrame, column: str = "pickup_latitude") -> DataFrame:
     """Rows whose ``column`` is a non-zero latitude in [-90, 90]."""
-    return raw.where(valid_latitude_expr(F.col(column)))
+    return raw.where(latitude_filter(F.col(column)))
 
 
 def valid_longitude(raw: DataFrame, column: str = "pickup_longitude") -> DataFrame:
     """Rows whose ``column`` is a non-zero longitude in [-180, 180]."""
-    return raw.where(valid_longitude_expr(F.col(column)))
+    return raw.where(longitude_filter(F.col(column)))
 
 
 def clean_trips(raw: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def clean_trips(raw: DataFrame) -> DataFrame:
     non-zero coordinates in range. A NULL in any of the seven used columns
     drops the row. Reversed trips and exact duplicates stay.
     """
-    return raw.where(clean_condition())
+    return raw.where(clean_filter())
 
 
 def to_trips(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
