@@ -21,7 +21,7 @@ def test_clean_trips_push_coordinate_bounds_and_prune_columns(spark, small_dir):
     # NaN distances pass the rule, so the distance test must stay above the scan.
     assert "trip_distance" not in pushed
     schema = next(line for line in plan.splitlines() if "ReadSchema" in line)
-    assert schema.count(":") == 8 and "fare_amount" not in schema
+    assert schema.split("struct<", 1)[1].count(",") == 7 and "fare_amount" not in schema
 
 
 def test_summary_plan_has_an_equi_join_and_no_python(spark, small_dir):
