@@ -42,6 +42,12 @@ from farelink.schema import FROM_COLUMNS, TO_COLUMNS, TRIP_COLUMNS
 DEFAULT_DURATION = timedelta(seconds=60)
 DEFAULT_DISTANCE_M = 20.0
 
+# Pickups one join task should meet in one cell; a hotter cell is split into slices.
+HOT_CELL_ROWS = 200_000
+
+# Share of pickups sampled to find hot cells.
+HOT_CELL_SAMPLE = 0.01
+
 
 def _side(trips: DataFrame, prefix: str, keep: tuple[str, ...]) -> DataFrame:
     return trips.select(*[F.col(c).alias(f"{prefix}{c}") for c in keep + TRIP_COLUMNS])
@@ -49,7 +55,8 @@ def _side(trips: DataFrame, prefix: str, keep: tuple[str, ...]) -> DataFrame:
 
 def link_trips(trips: DataFrame, duration: timedelta | int | float = DEFAULT_DURATION,
                distance_m: float = DEFAULT_DISTANCE_M, cell_factor: int = 2,
-               keep: tuple[str, ...] = ()) -> DataFrame:
+               keep: tuple[str, ...] = (), max_cell_rows: int | None = HOT_CELL_ROWS,
+               hot_cell_sample: float = HOT_CELL_SAMPLE) -> DataFrame:
     """Every ordered pair of trips where b's pickup follows a's dropoff in the window and box.
 
     ``trips`` has the eight trip columns (and any ``keep`` columns, which
@@ -61,17 +68,28 @@ def link_trips(trips: DataFrame, duration: timedelta | int | float = DEFAULT_DUR
     Columns: ``from_*`` then ``to_*``, each the keep columns and the eight
     trip columns.
     """
-    return link_pairs(trips, trips, duration, distance_m, cell_factor, keep)
+    return link_pairs(trips, trips, duration, distance_m, cell_factor, keep, max_cell_rows, hot_cell_sample)
 
 
 def link_pairs(froms: DataFrame, tos: DataFrame, duration: timedelta | int | float = DEFAULT_DURATION,
                distance_m: float = DEFAULT_DISTANCE_M, cell_factor: int = 2,
-               keep: tuple[str, ...] = ()) -> DataFrame:
+               keep: tuple[str, ...] = (), max_cell_rows: int | None = HOT_CELL_ROWS,
+               hot_cell_sample: float = HOT_CELL_SAMPLE) -> DataFrame:
     """Links from the dropoffs of ``froms`` to the pickups of ``tos``.
 
     ``link_trips`` is the case ``froms = tos``. Linking new trips to
     trips already linked uses the two directions separately, so that the
     links among the old trips are not computed again.
+
+    Hot cells: a cell holding more than ``max_cell_rows`` pickups, such
+    as a busy stand in a busy minute, is split into slices by a hash of
+    the pickup's columns, with every window touching it copied once per
+    slice (``hot_cell_sample`` is the share of pickups sampled to find them). A slice is a join key of its own, so no task meets more than
+    about ``max_cell_rows`` pickups of one cell. Hot cells and their
+    slice counts are estimated on a seeded sample of the pickups; the
+    result is exact whatever the estimate, as each pickup lands in one
+    slice and each window in all of them. The table of hot cells is
+    broadcast after a check of its size. ``None`` turns slicing off.
     """
     window_us = duration_micros(duration)
     delta = delta_degrees(distance_m)
@@ -108,8 +126,12 @@ def link_pairs(froms: DataFrame, tos: DataFrame, duration: timedelta | int | flo
         "_px": F.floor(pick_lng / side),
     })
 
+    on = (F.col("_wt") == F.col("_pt")) & (F.col("_wy") == F.col("_py")) & (F.col("_wx") == F.col("_px"))
+    if max_cell_rows:
+        windows, pickups = _salt_hot_cells(windows, pickups, int(max_cell_rows), hot_cell_sample)
+        on = on & (F.col("_ws") == F.col("_ps"))
     on = (
-        (F.col("_wt") == F.col("_pt")) & (F.col("_wy") == F.col("_py")) & (F.col("_wx") == F.col("_px"))
+        on
         & (pick_us >= drop_us) & (pick_us < drop_us + F.lit(window_us))
         & (pick_lat >= lo_lat) & (pick_lat <= hi_lat)
         & (pick_lng >= lo_lng) & (pick_lng <= hi_lng)
@@ -117,6 +139,34 @@ def link_pairs(froms: DataFrame, tos: DataFrame, duration: timedelta | int | flo
     return windows.join(pickups, on, "inner").select(*out_columns)
 
 
+def _salt_hot_cells(windows: DataFrame, pickups: DataFrame, max_cell_rows: int,
+                    sample_rate: float | None = None) -> tuple[DataFrame, DataFrame]:
+    from farelink.operators.joins import maybe_broadcast
+
+    rate = min(1.0, HOT_CELL_SAMPLE if sample_rate is None else sample_rate)
+    sample = pickups.select("_pt", "_py", "_px").sample(False, rate, 29) if rate < 1.0 else pickups
+    hot = (sample.groupBy("_pt", "_py", "_px").agg((F.count(F.lit(1)) / F.lit(rate)).alias("_n"))
+           .where(F.col("_n") > F.lit(max_cell_rows))
+           .select(F.col("_pt").alias("_ht"), F.col("_py").alias("_hy"), F.col("_px").alias("_hx"),
+                   F.ceil(F.col("_n") / F.lit(max_cell_rows)).cast("int").alias("_slices")))
+    hot = maybe_broadcast(hot)
+    slices = F.coalesce(F.col("_slices"), F.lit(1))
+    pick_cols = [c for c in pickups.columns if c.startswith("to_")]
+    salted_pickups = (
+        pickups.join(hot, (F.col("_pt") == F.col("_ht")) & (F.col("_py") == F.col("_hy"))
+                     & (F.col("_px") == F.col("_hx")), "left")
+        .withColumn("_ps", F.pmod(F.xxhash64(*pick_cols), slices).cast("int"))
+        .drop("_ht", "_hy", "_hx", "_slices")
+    )
+    salted_windows = (
+        windows.join(hot, (F.col("_wt") == F.col("_ht")) & (F.col("_wy") == F.col("_hy"))
+                     & (F.col("_wx") == F.col("_hx")), "left")
+        .withColumn("_ws", F.explode(F.sequence(F.lit(0), slices - 1)))
+        .drop("_ht", "_hy", "_hx", "_slices")
+    )
+    return salted_windows, salted_pickups
+
+
 def links_touching(new: DataFrame, old: DataFrame | None, duration: timedelta | int | float = DEFAULT_DURATION,
                    distance_m: float = DEFAULT_DISTANCE_M, keep: tuple[str, ...] = ()) -> DataFrame:
     """The links among ``old`` ∪ ``new`` that have at least one end in ``new``.

@@ -138,3 +138,30 @@ def test_gap_seconds_round_down(spark):
     rows = [trip(0, 0.5, 0.5, 100, LAT, LNG), trip(100.9, LAT, LNG, 200, 1.0, 1.0)]
     out = linking.link_gaps(linking.link_trips(trips_df(spark, rows))).collect()
     assert [(r.gap_seconds, r.gap) for r in out] == [(0, timedelta(seconds=0.9))]
+
+
+def test_hot_cells_split_into_slices_give_the_same_links(spark):
+    # Made-up stand: many pickups at one point in one minute, and dropoffs just before them.
+    rows = [trip(100 + i % 50, LAT, LNG, 400 + i, 1.0 + i * 1e-3, 1.0) for i in range(120)]
+    rows += [trip(0, 0.5, 0.5, 90 + i, LAT + (i % 3) * D / 4, LNG) for i in range(30)]
+    df = trips_df(spark, rows, 4)
+    plain = bag(linking.link_trips(df, max_cell_rows=None).collect())
+    windows = linking.link_trips(df, max_cell_rows=10, hot_cell_sample=1.0)
+    assert bag(windows.collect()) == plain
+    assert plain == bag(_brute(rows, 60, 20.0))
+    assert sum(plain.values()) > 1000
+
+
+def test_salting_spreads_a_hot_cell(spark):
+    from pyspark.sql import functions as F
+
+    rows = [trip(100 + i % 50, LAT, LNG, 400 + i, 1.0 + i * 1e-3, 1.0) for i in range(120)]
+    df = trips_df(spark, rows)
+    a = df.select(*[F.col(c).alias(f"from_{c}") for c in df.columns]).withColumns(
+        {"_wt": F.lit(0), "_wy": F.lit(0), "_wx": F.lit(0)})
+    b = df.select(*[F.col(c).alias(f"to_{c}") for c in df.columns]).withColumns(
+        {"_pt": F.lit(0), "_py": F.lit(0), "_px": F.lit(0)})
+    windows, pickups = linking._salt_hot_cells(a, b, 10, sample_rate=1.0)
+    assert windows.count() == 120 * 12
+    slices = {r._ps for r in pickups.collect()}
+    assert len(slices) > 6
