@@ -1,7 +1,7 @@
 WITH {clean_links},
-dt AS (SELECT CAST(to_timestamp(epoch_us(pickup_time) // 1000000) AS DATE) AS day, count(*) AS trips FROM trips GROUP BY 1),
+dt AS (SELECT DATE '1970-01-01' + CAST(epoch_us(pickup_time) // 86400000000 AS INTEGER) AS day, count(*) AS trips FROM trips GROUP BY 1),
 dl AS (
-  SELECT CAST(to_timestamp(epoch_us(to_pickup_time) // 1000000) AS DATE) AS day, count(*) AS links,
+  SELECT DATE '1970-01-01' + CAST(epoch_us(to_pickup_time) // 86400000000 AS INTEGER) AS day, count(*) AS links,
          count(*) FILTER (WHERE same_loc) AS same_location_links,
          avg(gap_s) FILTER (WHERE same_loc) AS gap_mean, stddev_pop(gap_s) FILTER (WHERE same_loc) AS gap_stddev
   FROM links GROUP BY 1

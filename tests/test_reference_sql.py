@@ -127,3 +127,25 @@ def test_query_matches_reference_sql(spark, data_root, folder_name, name):
     got = _sorted([tuple(_norm(x) for x in r) for r in df.collect()], metres)
     want = _sorted([tuple(_norm(x) for x in r) for r in want_rows], metres)
     assert _same(got, want, metres), f"{name}: spark {len(got)} rows, duckdb {len(want)} rows"
+
+
+ZONE_SENSITIVE = ["daily_link_summary", "followon_rate_by_hour", "window_envelopes", "feed_lateness_report",
+                  "trip_folder_export", "csv_scan", "pickup_range", "stream_hourly_link_counts"]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_hours_and_dates_are_utc_in_any_session_zone(spark, small_dir, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = QUERIES[name](spark, small_dir)
+        got_rows = df.collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    con = _duck(small_dir)
+    con.execute("SET TimeZone='Asia/Tokyo'")
+    result = con.execute(reference_sql(name))
+    metres = {i for i, c in enumerate(df.columns) if c.endswith("_m")}
+    got = _sorted([tuple(_norm(x) for x in r) for r in got_rows], metres)
+    want = _sorted([tuple(_norm(x) for x in r) for r in result.fetchall()], metres)
+    assert _same(got, want, metres)
