@@ -58,6 +58,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def write_once(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` at ``path`` unless a completed write is already there; return the table read back.
+
+    A completed write leaves ``_SUCCESS``; it is kept, as the same input
+    gives the same rows. A write that stopped halfway leaves only Spark's
+    hidden ``_temporary`` folder, which readers skip, so nothing is ever
+    removed to write again.
+    """
+    spark = df.sparkSession
+    if not path_exists(spark, os.path.join(path, "_SUCCESS")):
+        writer = df.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+    return spark.read.parquet(path)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (a folder this run owns) and return the table read back.
 

@@ -8,8 +8,8 @@ so a file's header and body arrive together. Each micro-batch
    twice is loaded once);
 2. parses and classifies the lines as the batch CSV ingest does;
 3. writes the loaded rows, the quarantined lines and the ids of the files
-   it loaded into folders named after the batch id, replacing them if the
-   batch runs again.
+   it loaded into folders named after the batch id, each written once, so
+   a batch run again keeps what an earlier attempt completed.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from farelink.storage import path_exists
+from farelink.storage import path_exists, write_once
 from farelink.schema import RAW_COLUMNS
 from farelink.sources.csv_lines import classified_lines
 
@@ -58,14 +58,13 @@ class CsvIngestJob:
             done = (spark.read.schema("file_id bigint, batch bigint").parquet(self._path("files"))
                     .where(F.col("batch") < batch_id).select("file_id"))
             lines = lines.join(done, "file_id", "left_anti")
-        lines.select("file_id").distinct().write.mode("overwrite").parquet(self._path("files", batch_id))
-        classified = classified_lines(lines, keep_text=True)
-        classified.write.mode("overwrite").partitionBy("kind").parquet(self._path("classified", batch_id))
-        stored = spark.read.parquet(self._path("classified", batch_id))
-        (stored.where(F.col("kind") == "loaded").select("file_id", "line_no", *RAW_COLUMNS)
-         .write.mode("overwrite").parquet(self._path("raw", batch_id)))
-        (stored.where(F.col("kind") == "quarantined").select("file_id", "line_no", "line", "reason")
-         .write.mode("overwrite").parquet(self._path("quarantine", batch_id)))
+        write_once(lines.select("file_id").distinct(), self._path("files", batch_id))
+        stored = write_once(classified_lines(lines, keep_text=True), self._path("classified", batch_id),
+                            partition_by=("kind",))
+        write_once(stored.where(F.col("kind") == "loaded").select("file_id", "line_no", *RAW_COLUMNS),
+                   self._path("raw", batch_id))
+        write_once(stored.where(F.col("kind") == "quarantined").select("file_id", "line_no", "line", "reason"),
+                   self._path("quarantine", batch_id))
 
     def run(self, source: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         """Start the stream from ``source``; with ``available_now`` it stops when the input is consumed."""

@@ -18,9 +18,10 @@ under a new ``feed_offset`` with identical trip columns. Each micro-batch
 5. writes its records, resends, links and partial aggregates into folders
    named after the batch id.
 
-Every write of a batch replaces that batch's folders, so a batch that is
-run again after a failure leaves exactly one copy, and the stream's
-checkpoint makes a restarted job resume after the last committed batch.
+Every output of a batch is written once: a batch run again after a
+failure keeps what an earlier attempt completed and writes the rest, so
+it leaves exactly one copy, and the stream's checkpoint makes a restarted
+job resume after the last committed batch.
 Final results are read from the written folders.
 """
 
@@ -46,7 +47,7 @@ from farelink.operators.linking import (
 )
 from farelink.operators.regions import duration_micros
 from farelink.operators.report import utc_date, utc_hour_start
-from farelink.storage import path_exists
+from farelink.storage import path_exists, write_once
 from farelink.schema import RAW_COLUMNS, RAW_FIELDS, TRIP_COLUMNS, TRIP_SOURCE
 
 FEED_SCHEMA = T.StructType(
@@ -152,12 +153,7 @@ class FeedJob:
         self.late_after = late_after
 
     def _write(self, df: DataFrame, name: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        path = _folder(self.out, name, batch_id)
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return df.sparkSession.read.parquet(path)
+        return write_once(df, _folder(self.out, name, batch_id), partition_by)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch; safe to run again for the same ``batch_id``."""
