@@ -101,3 +101,28 @@ def test_stream_loads_each_landed_file_once(spark, tmp_path):
     assert rows == [(0, 2), (1, 2), (2, 2)]
     assert [(r.file_id, r.line_no, r.reason) for r in csv_files.quarantined(spark, out).collect()] == [
         (0, 3, "bad_value")]
+
+
+def test_read_trip_csv_round_trips_the_raw_table(spark, small_dir, tmp_path):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from farelink.sources.csv_reader import read_trip_csv
+    from farelink.sources.tables import read_table
+    from helpers import bag
+
+    raw = read_table(spark, small_dir, "taxi_trips")
+    # NaN distances are written as "NaN" and read back as NaN.
+    (raw.write.option("header", "true").option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
+     .option("timeZone", "UTC").option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").csv(str(tmp_path / "csv")))
+    back = read_trip_csv(spark, str(tmp_path / "csv"))
+    assert back.columns == list(RAW_COLUMNS)
+    want = raw.select(*[F.date_trunc("second", c).alias(c) if "datetime" in c else F.col(c) for c in RAW_COLUMNS])
+    assert bag(back.collect()) == bag(want.collect())
+
+    swapped = tmp_path / "swapped.csv"
+    header = HEADER.replace("pickup_longitude,pickup_latitude", "pickup_latitude,pickup_longitude")
+    swapped.write_text(header + "\n" + GOOD + "\n")
+    with pytest.raises(Exception):
+        read_trip_csv(spark, str(swapped)).collect()
