@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelink.llm import byte_bpe, line_dedup, mixing, near_duplicates, packing, token_counts, toxicity
+from farelink.llm import byte_bpe, fingerprints, line_dedup, mixing, near_duplicates, near_vectors, packing, token_counts, toxicity
+from farelink.operators.ordering import with_global_rank
 from farelink.sources.tables import read_table
+from farelink.storage import run_dir, write_parquet
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,3 +64,37 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     return near_duplicates.near_duplicate_groups(_documents(spark, folder), words=4)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of one label that point almost the same way."""
+    return near_vectors.near_vector_groups(read_table(spark, folder, "embeddings"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version of it, and how alike they are.
+
+    In the edited version the last quarter is replaced by the beginning of
+    the next document, the first following the last.
+    """
+    docs = _documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    work = run_dir(spark, "fingerprints")
+    order = write_parquet(with_global_rank(docs.select("doc_id", F.char_length("text").alias("n_chars")), [F.col("doc_id")]),
+                          os.path.join(work, "order"))
+    n = order.count()
+    # Ranks count from 1; the document before the first is the last.
+    before = order.select((F.col("rank") % n + 1).alias("rank"), F.col("doc_id").alias("before"), F.floor(F.col("n_chars") / 4).alias("cut"))
+    placed = docs.join(order.join(before, "rank").select("doc_id", "before", "cut", "n_chars").hint("merge"), "doc_id")
+    heads = placed.select(F.col("before").alias("doc_id"), F.col("doc_id").alias("next"), F.left("text", F.col("cut")).alias("head"))
+    # Merge joins leave all of a document in one task, where its words are counted.
+    kept = F.left("text", F.col("n_chars") - F.floor(F.col("n_chars") / 4))
+    edited = placed.join(heads.hint("merge"), "doc_id").select("doc_id", "next", "text", F.concat(kept, "head").alias("edited"))
+    prints = fingerprints.fingerprints(edited, "doc_id", ["text", "edited"]).withColumnsRenamed({"text": "print", "edited": "edited_print"})
+    table = write_parquet(edited.select("doc_id", "next", F.sha2("edited", 256).alias("edited_sha256")).join(prints, "doc_id", "left")
+                          .join(order.select("doc_id", "n_chars"), "doc_id"), os.path.join(work, "prints"))
+    following = table.select(F.col("doc_id").alias("next"), F.col("print").alias("next_print"))
+    own, other, after = F.col("print"), F.col("edited_print"), F.col("next_print")
+    return table.join(following, "next").select(
+        "doc_id", F.col("n_chars").cast("bigint").alias("n_chars"), "edited_sha256", fingerprints.as_text(own).alias("fingerprint"),
+        fingerprints.as_text(other).alias("edited_fingerprint"), fingerprints.likeness(own, other).alias("near_edited"),
+        fingerprints.likeness(own, after).alias("near_next"))
