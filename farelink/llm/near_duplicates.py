@@ -7,12 +7,12 @@ Equal bits in two sketches, corrected for bits that agree by chance,
 estimate how alike two sets are, and candidates far below the threshold go
 without a look at their texts. The rest are confirmed on the full sets.
 
-Texts with equal sets form a class and are compared once. Within a bucket
-of a band, texts are compared with one centre at a time rather than each
-with each. A bucket is done when all that is left of it hangs together
-already. What a few rounds leave open is compared in full, except texts that
-are known to be in one component. So no link is lost that could change the
-components, and large groups of near copies cost little more than small ones.
+Texts with equal sets form a class and are compared once. Texts that meet in
+a bucket are joined to the bucket's first text only, and the groups that
+hang together so hold every pair worth a comparison. A group is compared in
+blocks of bounded size, each text travelling once for each pair of blocks,
+and a task returns at most one link for each of its texts. So no pair is
+lost, and no list of all pairs ever exists.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelink.llm.components import component_ids
+from farelink.llm.sorted_groups import sorted_groups
 from farelink.llm.text_arrays import find_words, hash_words, mix, shingle_hashes, text_blocks
 from farelink.operators.joins import maybe_broadcast
 from farelink.storage import run_dir, write_parquet
@@ -34,8 +35,9 @@ from farelink.storage import run_dir, write_parquet
 BANDS, ROWS, BITS = 32, 4, 4
 # Candidates estimated this far below the threshold are dropped: over five standard deviations.
 MARGIN = 0.2
-CENTRE_ROUNDS = 3
 SHINGLE_WORDS = 5
+# Texts of a block; a task compares two blocks.
+BLOCK_TEXTS = 512
 
 _rng = np.random.default_rng(11)
 _FACTORS = _rng.integers(0, 2**63, (BANDS * ROWS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -81,43 +83,73 @@ def signatures(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
         run, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, sketch binary")
 
 
-def confirm(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The rows of ``pairs`` (u, v) whose shingle sets satisfy 100 * intersection >= percent * union.
-
-    ``sketches`` has one row (doc_id, sketch) for each id, ``docs`` the texts.
+def _estimated_likeness(sketches: np.ndarray) -> np.ndarray:
+    """Estimated Jaccard similarity of all pairs of rows, corrected for bits that agree by chance."""
+    same = np.zeros((len(sketches), len(sketches)), np.int32)
+    for column in sketches.T:
+        differ = column[:, None] ^ column[None, :]
+        same += (differ < 16).astype(np.int8) + (differ & 15 == 0)
+    return (same / (BANDS * ROWS) - 2.0**-BITS) / (1 - 2.0**-BITS)
+
+
+def _intersections(sets: list[np.ndarray], columns: int = 1 << 14) -> np.ndarray:
+    """Sizes of the intersections of all pairs of sets, from products of membership matrices."""
+    owner = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    _, code, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = count > 1
+    place = np.cumsum(shared) - 1
+    owner, code = owner[shared[code]], place[code[shared[code]]]
+    order = np.argsort(code, kind="stable")
+    owner, code = owner[order], code[order]
+    total = np.zeros((len(sets), len(sets)), np.float32)
+    for low in range(0, int(shared.sum()), columns):
+        a, b = np.searchsorted(code, [low, low + columns])
+        member = np.zeros((len(sets), columns), np.float32)
+        member[owner[a:b], code[a:b] - low] = 1
+        total += member @ member.T
+    return total
+
+
+def linked_to(ids: np.ndarray, texts: pa.Array, sketches: np.ndarray, words: int, percent: int) -> np.ndarray:
+    """For each text the smallest id that it reaches over links among these texts."""
+    likely = _estimated_likeness(sketches) >= percent / 100 - MARGIN
+    some = np.flatnonzero(likely.sum(1) > 1)
+    reach = ids.copy()
+    if len(some):
+        batch = pa.RecordBatch.from_arrays([texts.take(pa.array(some))], ["text"])
+        sets = [s for _, block in _shingle_sets([batch], "text", words) for s in block]
+        both = _intersections(sets)
+        size = np.array(list(map(len, sets)))
+        linked = likely[np.ix_(some, some)] & (100 * both >= percent * (size[:, None] + size[None, :] - both))
+        np.fill_diagonal(linked, True)
+        near, before = ids[some], None
+        while before is None or (near != before).any():
+            before = near
+            near = np.where(linked, near[None, :], np.iinfo(np.int64).max).min(1)
+        reach[some] = near
+    return reach
+
+
+def confirmed_links(tasks: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (u, v) that connect what is linked within each task.
+
+    ``tasks`` has ``task`` columns (component_id, low, high), ``doc_id``,
+    ``sketch`` and ``text``.
     """
-    spark = pairs.sparkSession
-    folder = run_dir(spark, "confirm")
-
-    def likely(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            if rows.num_rows:
-                a, b = (np.frombuffer(b"".join(rows.column(i).to_pylist()), np.uint8).reshape(rows.num_rows, -1) for i in (2, 3))
-                differ = a ^ b
-                same = ((differ < 16).sum(1) + (differ % 16 == 0).sum(1)) / (BANDS * ROWS)
-                alike = (same - 2.0**-BITS) / (1 - 2.0**-BITS)
-                yield rows.select([0, 1]).filter(pa.array(alike >= percent / 100 - MARGIN))
-
-    def exact(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            for part in (rows.slice(at, 500) for at in range(0, rows.num_rows, 500)):
-                left, right = ([s for _, sets in _shingle_sets([part], name, words) for s in sets] for name in ("a", "b"))
-                both = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(left, right)]
-                linked = [100 * n >= percent * (len(x) + len(y) - n) for n, x, y in zip(both, left, right)]
-                yield part.select([0, 1]).filter(pa.array(linked, pa.bool_()))
-
-    def ends(table: DataFrame, key: str, value: str, name: str) -> DataFrame:
-        return table.select(F.col("doc_id").alias(key), F.col(value).alias(name))
-
-    near = write_parquet(
-        pairs.join(ends(sketches, "u", "sketch", "a"), "u").join(ends(sketches, "v", "sketch", "b"), "v")
-        .select("u", "v", "a", "b").mapInArrow(likely, "u bigint, v bigint"), os.path.join(folder, "near"))
-    wanted = near.select(F.col("u").alias("doc_id")).union(near.select("v")).distinct()
-    # Only texts that a candidate needs travel.
-    texts = write_parquet(docs.select("doc_id", "text").join(maybe_broadcast(wanted), "doc_id", "left_semi")
-                          .dropDuplicates(["doc_id"]), os.path.join(folder, "texts"))
-    return (near.join(ends(texts, "u", "text", "a"), "u").join(ends(texts, "v", "text", "b"), "v")
-            .select("u", "v", "a", "b").mapInArrow(exact, "u bigint, v bigint"))
+
+    def compare(rows: pa.Table) -> pa.RecordBatch:
+        ids = rows["doc_id"].to_numpy()
+        sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(len(ids), -1)
+        reach = linked_to(ids, rows["text"].combine_chunks(), sketches, words, percent)
+        far = reach != ids
+        return pa.RecordBatch.from_arrays([pa.array(reach[far]), pa.array(ids[far])], ["u", "v"])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(compare, sorted_groups(batches, ["component_id", "low", "high"]))
+
+    return (tasks.select("component_id", "low", "high", "doc_id", "sketch", "text")
+            .repartition("component_id", "low", "high").sortWithinPartitions("component_id", "low", "high")
+            .mapInArrow(run, "u bigint, v bigint"))
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = 80) -> DataFrame:
@@ -138,35 +170,24 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     classes = valid.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
     copies = valid.join(classes.where("leader < last").drop("last"), ["set_a", "set_b"]).select(F.col("leader").alias("u"), F.col("doc_id").alias("v"))
     leaders = valid.join(classes.select(F.col("leader").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    links = write_parquet(copies.where("u < v"), os.path.join(folder, "links-0"))
     members = leaders.select("doc_id", F.explode("bands").alias("band"))
-    many = members.groupBy("band").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last")).where("centre < last")
-    # Buckets of one text are most of all buckets and end here.
-    open_members = write_parquet(members.join(many.drop("last"), "band"), os.path.join(folder, "members-0"))
-    done = 0
-    while open_members.limit(1).count():
-        if done < CENTRE_ROUNDS:
-            pairs = open_members.where("doc_id > centre").select(F.col("centre").alias("u"), F.col("doc_id").alias("v")).distinct()
-        else:
-            # Every pair of two components, from the side outside the centre's component.
-            other = open_members.select("band", F.col("doc_id").alias("other"), F.col("component_id").alias("other_component"))
-            outside = open_members.where("component_id <> centre_component").join(other, "band").where("component_id <> other_component")
-            pairs = outside.select(F.least("doc_id", "other").alias("u"), F.greatest("doc_id", "other").alias("v")).distinct()
-        found = confirm(pairs, leaders.select("doc_id", "sketch"), docs, words, percent)
-        done += 1
-        links = write_parquet(links.union(found), os.path.join(folder, f"links-{done}"))
-        if done > CENTRE_ROUNDS:
-            break
-        # The centre has met all others. Go on with buckets whose other texts are not yet in one component.
-        groups = write_parquet(component_ids(links), os.path.join(folder, f"groups-{done}"))
-        rest = (open_members.where("doc_id > centre").select("band", "doc_id")
-                .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                .withColumn("component_id", F.coalesce("component_id", "doc_id")))
-        first = F.min(F.struct("doc_id", "component_id")).alias("first")
-        apart = (rest.groupBy("band").agg(first, F.min("component_id").alias("a"), F.max("component_id").alias("b")).where("a < b")
-                 .select("band", F.col("first.doc_id").alias("centre"), F.col("first.component_id").alias("centre_component")))
-        open_members = write_parquet(rest.join(apart, "band"), os.path.join(folder, f"members-{done}"))
-    groups = component_ids(links).withColumnRenamed("node", "doc_id")
+    buckets = members.groupBy("band").agg(F.min("doc_id").alias("u"), F.max("doc_id").alias("last")).where("u < last").drop("last")
+    meetings = members.join(buckets, "band").where("doc_id > u").select("u", F.col("doc_id").alias("v")).distinct()
+    groups = write_parquet(component_ids(meetings).withColumnRenamed("node", "doc_id"), os.path.join(folder, "groups"))
+    # Only texts that meet another travel.
+    texts = write_parquet(
+        docs.select("doc_id", "text").join(maybe_broadcast(groups.select("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        .join(leaders.select("doc_id", "sketch"), "doc_id"), os.path.join(folder, "texts"))
+    blocks = F.ceil(F.col("n") / BLOCK_TEXTS)
+    sizes = groups.groupBy("component_id").agg(F.count(F.lit(1)).alias("n")).select("component_id", blocks.alias("blocks"))
+    # A text meets every other block of its group; a group of one block has one task.
+    others = F.when(F.col("blocks") == 1, F.array("block")).otherwise(
+        F.array_remove(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), F.col("block")))
+    tasks = (groups.join(sizes, "component_id").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+             .withColumn("other", F.explode(others))
+             .select("component_id", "doc_id", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    links = confirmed_links(tasks.join(texts, "doc_id"), words, percent)
+    groups = component_ids(copies.where("u < v").union(links)).withColumnRenamed("node", "doc_id")
     component = F.coalesce("component_id", "doc_id")
     return (table.select("doc_id", "n_shingles").join(groups, "doc_id", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")))
