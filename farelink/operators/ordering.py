@@ -1,10 +1,12 @@
 """Total orders and consecutive ranks without a single-partition window.
 
 ``row_number()`` over an unpartitioned window moves every row into one
-task. ``with_global_rank`` instead range-sorts the data across tasks,
-counts each sorted partition, turns the counts into offsets on a table
-with one row per partition, and adds each row's offset to its position
-inside its partition.
+task. ``with_global_rank`` instead range-sorts the data across tasks and
+writes it, counts each sorted partition, turns the counts into offsets on a
+table with one row per partition, and adds each row's offset to its position
+inside its partition. Range bounds come from a sample, so a second
+evaluation could cut the partitions elsewhere; counts and positions are
+therefore both read from the one written copy.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelink.storage import run_dir, write_parquet
+
 _PARTITION_BITS = 33
 
 
@@ -23,7 +27,8 @@ def with_global_rank(df: DataFrame, order: Sequence[Column], rank_column: str =
     The order must be total over the columns that matter: rows equal in
     every sort key take consecutive ranks in any order.
     """
-    sorted_df = df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id())
+    sorted_df = write_parquet(df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id()),
+                              run_dir(df.sparkSession, "sorted"))
     with_part = sorted_df.withColumns({
         "_part": F.shiftright(F.col("_row_id"), _PARTITION_BITS),
         "_pos": F.col("_row_id").bitwiseAND(F.lit((1 << _PARTITION_BITS) - 1)),
