@@ -169,3 +169,24 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
         .select("row_id", "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
     )
     return Mix(documents, pieces)
+
+
+def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:
+    """The rows of ``docs`` as the mix takes them: once for each pass, the text of the last pass cut to the words taken.
+
+    Documents that the mix doesn't take have no row. Rows without id pass
+    unchanged, and rows sharing an id all follow one of them.
+    """
+    size, taken = F.col("_size"), F.col("_taken")
+    share = mix.documents.where("doc_id is not null").dropDuplicates(["doc_id"]).select(
+        "doc_id", F.col("size").alias("_size"), F.col("taken").alias("_taken"))
+    # Cut before the white space that follows a word, so that each part holds one word.
+    parts = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    rest = F.array_join(F.slice(parts, F.lit(1), (taken % size).cast("int")), "")
+    passes = F.when(F.col("doc_id").isNull(), 1).otherwise(F.coalesce(F.ceil(taken / F.nullif(size, F.lit(0))), F.lit(0)))
+    return (
+        docs.join(share, "doc_id", "left").withColumn("_pass", F.explode(F.sequence(F.lit(0), passes.cast("int"))))
+        .where("_pass > 0")
+        .withColumn("text", F.when((F.col("_pass") * size > taken), rest).otherwise(F.col("text")))
+        .select(*docs.columns)
+    )
