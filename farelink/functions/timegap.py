@@ -16,8 +16,13 @@ def gap_seconds(start: Column, end: Column) -> Column:
 
 
 def gap_interval(start: Column, end: Column) -> Column:
-    """``end - start`` as a day-to-second interval with microseconds."""
-    return end - start
+    """The time from ``start`` to ``end`` as a day-to-second interval with microseconds.
+
+    Subtracting timestamps would follow the wall clock of the session's zone
+    and be an hour off across a clock change.
+    """
+    seconds = (F.unix_micros(end) - F.unix_micros(start)).cast("decimal(20, 0)") / F.lit(1_000_000)
+    return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds.cast("decimal(18, 6)"))
 
 
 def in_half_open(t: Column, begin: Column, end: Column) -> Column:

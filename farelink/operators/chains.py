@@ -20,13 +20,11 @@ the number of rounds is the length of the longest chain.
 from __future__ import annotations
 
 import os
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rounds after which an iteration is stopped as not converging.
-MAX_ROUNDS = 10_000
-
 
 def _persist(df: DataFrame, folder: str, name: str) -> DataFrame:
     path = os.path.join(folder, name)
@@ -64,13 +62,11 @@ def connected_components(edges: DataFrame, work_dir: str) -> DataFrame:
     """
     current = _persist(edges.where(F.col("u") != F.col("v")).select(
         F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct(), work_dir, "round-0")
-    for k in range(1, MAX_ROUNDS):
+    for k in count(1):
         nxt = _persist(_small_star(_large_star(current)), work_dir, f"round-{k}")
         if nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty():
             break
         current = nxt
-    else:
-        raise RuntimeError("connected components did not converge")
     sym = _both_ways(current)
     return sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component")).select(
         F.col("u").alias("node"), "component")
@@ -87,7 +83,8 @@ def longest_path_depths(nodes: DataFrame, edges: DataFrame, work_dir: str) -> Da
     linked = arcs.select(F.col("u").alias("node")).unionByName(arcs.select(F.col("v").alias("node"))).distinct()
     depth = _persist(linked.select("node", F.lit(1).cast("bigint").alias("depth")), work_dir, "depth-0")
     changed = depth
-    for k in range(1, MAX_ROUNDS):
+    # No path has more arcs than there are nodes, so a further round means a cycle.
+    for k in range(1, linked.count() + 1):
         pushed = (arcs.join(changed.select(F.col("node").alias("u"), "depth"), "u")
                   .groupBy(F.col("v").alias("node")).agg((F.max("depth") + 1).alias("offer")))
         improved = _persist(
@@ -100,4 +97,4 @@ def longest_path_depths(nodes: DataFrame, edges: DataFrame, work_dir: str) -> Da
             depth.join(improved.withColumnRenamed("depth", "_new"), "node", "left")
             .select("node", F.coalesce("_new", "depth").alias("depth")), work_dir, f"depth-{k}")
         changed = improved
-    raise RuntimeError("longest paths did not converge; the edges are not acyclic")
+    raise ValueError("the edges hold a cycle")

@@ -178,13 +178,14 @@ def links_touching(new: DataFrame, old: DataFrame | None, duration: timedelta |
     """
     parts = [link_pairs(new, new, duration, distance_m, keep=keep)]
     if old is not None:
-        bounds = new.agg(F.min("pickup_time"), F.max("pickup_time"),
-                         F.min("dropoff_time"), F.max("dropoff_time")).first()
+        # Microseconds since the epoch: a Python datetime without zone is ambiguous when clocks go back.
+        pickup, dropoff = F.unix_micros("pickup_time"), F.unix_micros("dropoff_time")
+        bounds = new.agg(F.min(pickup), F.max(pickup), F.min(dropoff), F.max(dropoff)).first()
         if bounds[0] is not None:
-            reach = timedelta(microseconds=duration_micros(duration))
+            reach = duration_micros(duration)
             # Earlier dropoffs a new pickup can follow, and pickups a new dropoff can precede.
-            old_from = old.where(F.col("dropoff_time").between(bounds[0] - reach, bounds[1]))
-            old_to = old.where(F.col("pickup_time").between(bounds[2], bounds[3] + reach))
+            old_from = old.where(F.col("dropoff_time").between(*map(F.timestamp_micros, map(F.lit, (bounds[0] - reach, bounds[1])))))
+            old_to = old.where(F.col("pickup_time").between(*map(F.timestamp_micros, map(F.lit, (bounds[2], bounds[3] + reach)))))
             parts.append(link_pairs(old_from, new, duration, distance_m, keep=keep))
             parts.append(link_pairs(new, old_to, duration, distance_m, keep=keep))
     links = parts[0]

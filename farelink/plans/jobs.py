@@ -53,7 +53,7 @@ def export_trips_by_date(trips: DataFrame, target: str) -> DataFrame:
     (dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("pickup_date").parquet(target))
     dates = dated.select("pickup_date").distinct()
-    stored = trips.sparkSession.read.parquet(target)
+    stored = trips.sparkSession.read.schema(trips.schema).parquet(target)
     stored = stored.withColumn("pickup_date", F.col("pickup_date").cast("date"))
     return stored.join(dates, "pickup_date", "left_semi").select("pickup_date", *TRIP_COLUMNS)
 

@@ -38,14 +38,6 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``SparkContext`` checkpoints at the shared folder and return it."""
-    folder = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder
-
-
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of job ``name`` under the shared folder."""
     return os.path.join(shared_dir(spark), "farelink", f"{name}-{uuid.uuid4().hex}")
@@ -72,17 +64,18 @@ def write_once(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (a folder this run owns) and return the table read back.
 
     Reading back cuts the lineage: later steps start from the written
-    files, so a lost executor costs a re-read, not a recomputation.
+    files, so a lost executor costs a re-read, not a recomputation. The
+    schema is given, as a partitioned write of no rows leaves no file to infer it from.
     """
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -29,10 +29,17 @@ def test_matching_equals_sequential_greedy(spark, tmp_path):
     df = spark.createDataFrame(edges, "u long, v long, w long").select(
         "u", "v", F.struct("w").alias("weight"))
     got = {(r.u, r.v) for r in matching.greedy_matching(df, str(tmp_path)).collect()}
-    want = _greedy([(u, v, (w, u, v)) for u, v, w in edges])
+    want = _greedy([(r.u, r.v, (r.weight.w, r.tie, r.u, r.v)) for r in df.withColumn("tie", F.xxhash64("u", "v")).collect()])
     assert got == want
 
 
+def test_equal_weights_need_few_rounds(spark, tmp_path):
+    """Made-up stand: 40 dropoffs and 40 pickups, each pair equally good."""
+    df = spark.range(1600).select(F.floor(F.col("id") / 40).alias("u"), (F.col("id") % 40 + 100).alias("v"), F.lit(0).alias("weight"))
+    assert matching.greedy_matching(df, str(tmp_path)).count() == 40
+    assert len([f for f in os.listdir(tmp_path) if f.startswith("matched-")]) <= 12
+
+
 def test_vehicle_shifts_are_paths(spark, data_root):
     shifts = chain_reports.vehicle_shifts(spark, os.path.join(data_root, "sf0.001")).collect()
     by_shift = {}
