@@ -1,15 +1,15 @@
 """Trip CSV files loaded as they land, once each.
 
 Files land as Parquet files of lines (``file_id``, ``line_no``, ``line``).
-Spark's file source hands every landed file to exactly one micro-batch,
-so a file's header and body arrive together. Each micro-batch
-
-1. drops the lines of files loaded by an earlier batch (a file that lands
-   twice is loaded once);
-2. parses and classifies the lines as the batch CSV ingest does;
-3. writes the loaded rows, the quarantined lines and the ids of the files
-   it loaded into folders named after the batch id, each written once, so
-   a batch run again keeps what an earlier attempt completed.
+A CSV file may be spread over several of them, which may land in any order and
+more than once. Each micro-batch
+
+1. stores the lines that no earlier batch had, by ``file_id`` and ``line_no``;
+2. takes those whose header is known, and lines that waited for a header now
+   here, and parses and classifies them as the batch CSV ingest does;
+3. writes the loaded rows and the quarantined lines into folders named after
+   the batch id, each written once, so a batch run again keeps what an earlier
+   attempt completed.
 """
 
 from __future__ import annotations
@@ -53,12 +53,14 @@ class CsvIngestJob:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch; safe to run again for the same ``batch_id``."""
         spark = batch.sparkSession
-        lines = batch.select("file_id", "line_no", "line")
-        if path_exists(spark, self._path("files")):
-            done = (spark.read.schema("file_id bigint, batch bigint").parquet(self._path("files"))
-                    .where(F.col("batch") < batch_id).select("file_id"))
-            lines = lines.join(done, "file_id", "left_anti")
-        write_once(lines.select("file_id").distinct(), self._path("files", batch_id))
+        new = batch.select("file_id", "line_no", "line").dropDuplicates(["file_id", "line_no"])
+        earlier = None
+        if path_exists(spark, self._path("lines")):
+            earlier = (spark.read.schema("file_id bigint, line_no bigint, line string, batch bigint").parquet(self._path("lines"))
+                       .where(F.col("batch") < batch_id).drop("batch"))
+            new = new.join(earlier, ["file_id", "line_no"], "left_anti")
+        new = write_once(new, self._path("lines", batch_id))
+        lines = self._readable(new, earlier)
         stored = write_once(classified_lines(lines, keep_text=True), self._path("classified", batch_id),
                             partition_by=("kind",))
         write_once(stored.where(F.col("kind") == "loaded").select("file_id", "line_no", *RAW_COLUMNS),
@@ -66,6 +68,23 @@ class CsvIngestJob:
         write_once(stored.where(F.col("kind") == "quarantined").select("file_id", "line_no", "line", "reason"),
                    self._path("quarantine", batch_id))
 
+    @staticmethod
+    def _readable(new: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        """The lines that this batch makes readable, with the header of each of their files.
+
+        A file may arrive in parts and in any order. Lines wait for their
+        header, and a header that came before is read again with later lines.
+        """
+        header = F.col("line_no") == 1
+        opened = new.where(header).select("file_id")
+        ready = new.join(opened, "file_id", "left_semi")
+        if earlier is None:
+            return ready
+        known = earlier.where(header)
+        later = new.join(known.select("file_id"), "file_id", "left_semi")
+        return (ready.unionByName(earlier.join(opened, "file_id", "left_semi"))
+                .unionByName(later).unionByName(known.join(later.select("file_id"), "file_id", "left_semi")))
+
     def run(self, source: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         """Start the stream from ``source``; with ``available_now`` it stops when the input is consumed."""
         writer = source.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
