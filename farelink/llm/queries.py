@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelink.llm import byte_bpe, fingerprints, line_dedup, mixing, near_duplicates, near_vectors, packing, token_counts, toxicity
+from farelink.llm import byte_bpe, fingerprints, line_dedup, mixing, near_duplicates, near_vectors, packing, passages, token_counts, toxicity
 from farelink.operators.ordering import with_global_rank
 from farelink.sources.tables import read_table
 from farelink.storage import run_dir, write_parquet
@@ -98,3 +98,9 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.col("n_chars").cast("bigint").alias("n_chars"), "edited_sha256", fingerprints.as_text(own).alias("fingerprint"),
         fingerprints.as_text(other).alias("edited_fingerprint"), fingerprints.likeness(own, other).alias("near_edited"),
         fingerprints.likeness(own, after).alias("near_next"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes each document loses to passages of earlier documents, and a digest of what it keeps."""
+    kept = passages.drop_repeated_passages(_documents(spark, folder).select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -97,14 +97,27 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(starts, np.flatnonzero(stops) + 1, np.searchsorted(starts, offsets))
 
 
+class RunningHash:
+    """64-bit hashes of any stretches of a block of bytes, from one running sum."""
+
+    def __init__(self, data: np.ndarray, codes: np.ndarray = _BYTE_CODES) -> None:
+        values = codes[data]
+        values *= _POWERS.upto(len(data))
+        self._total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(values, out=self._total[1:])
+
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of the stretches from ``starts`` to before ``ends``."""
+        return mix((self._total[ends] - self._total[starts]) * _INVERSES.upto(len(self._total))[starts])
+
+    def of_length(self, n: int) -> np.ndarray:
+        """Hashes of all stretches of ``n`` bytes, by position."""
+        return mix((self._total[n:] - self._total[:-n]) * _INVERSES.upto(len(self._total))[:-n])
+
+
 def hash_words(data: np.ndarray, words: Words, lower: bool = True) -> np.ndarray:
-    """A 64-bit hash of every word, from one running sum over the block."""
-    codes = (_LOWER_CODES if lower else _BYTE_CODES)[data]
-    codes *= _POWERS.upto(len(data))
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(codes, out=total[1:])
-    spans = total[words.ends] - total[words.starts]
-    return mix(spans * _INVERSES.upto(len(data) + 1)[words.starts])
+    """A 64-bit hash of every word."""
+    return RunningHash(data, _LOWER_CODES if lower else _BYTE_CODES).between(words.starts, words.ends)
 
 
 def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
