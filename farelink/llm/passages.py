@@ -73,19 +73,60 @@ def window_runs(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         run, "key bigint, content bigint, doc_id bigint, start int, n int")
 
 
-def _windows(docs: DataFrame, width: int) -> DataFrame:
-    """(hash, doc_id, start) of the single windows in ``runs``, a column of (start, n)."""
+def _run_bytes(docs: DataFrame, width: int) -> DataFrame:
+    """(key, doc_id, start, text) of the runs in ``runs``, a column of (key, start, n), ``text`` being their bytes."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_blocks(batches):
-            runs, total = rows.column(2).to_pylist(), RunningHash(data)
-            at = np.concatenate([np.arange(r["start"], r["start"] + r["n"]) + base for own, base in zip(runs, offsets) for r in own])
-            owner = np.searchsorted(offsets, at, side="right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(total.between(at, at + width).view(np.int64)), rows.column(0).take(pa.array(owner)),
-                 pa.array((at - offsets[owner]).astype(np.int32))], ["hash", "doc_id", "start"])
+            raw = data.tobytes()
+            found = [(r["key"], doc, r["start"], raw[base + r["start"]:base + r["start"] + r["n"] + width - 1])
+                     for doc, own, base in zip(rows.column(0).to_pylist(), rows.column(2).to_pylist(), offsets.tolist()) for r in own]
+            kinds = pa.int64(), pa.int64(), pa.int32(), pa.binary()
+            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*found), kinds)], ["key", "doc_id", "start", "text"])
+
+    return docs.select("doc_id", "text", "runs").mapInArrow(run, "key bigint, doc_id bigint, start int, text binary")
+
+
+def _earlier_windows(runs: pa.Table, width: int) -> pa.RecordBatch:
+    """(doc_id, start, stop) of what windows in runs of smaller documents cover; windows compare by a 64-bit hash."""
+    data = np.frombuffer(b"".join(runs["text"].to_pylist()), np.uint8)
+    lengths = np.array([len(x) for x in runs["text"].to_pylist()])
+    counts = lengths - width + 1
+    owner = np.repeat(np.arange(len(counts)), counts)
+    inside = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    at = inside + np.repeat(np.cumsum(lengths) - lengths, counts)
+    doc = runs["doc_id"].to_numpy()[owner]
+    _, place = np.unique(RunningHash(data).between(at, at + width), return_inverse=True)
+    first = np.full(place.max(initial=-1) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(first, place, doc)
+    hit = np.flatnonzero(doc > first[place])
+    # Neighbouring windows of one run give one range.
+    new = np.diff(hit, prepend=-2) != 1
+    new |= np.diff(owner[hit], prepend=-1) != 0
+    low, high = hit[new], hit[np.append(new[1:], True)[:len(hit)]]
+    base = runs["start"].to_numpy()
+    return pa.RecordBatch.from_arrays([pa.array(doc[low]), pa.array((base[owner[low]] + inside[low]).astype(np.int32)),
+                                       pa.array((base[owner[high]] + inside[high] + width).astype(np.int32))], ["doc_id", "start", "stop"])
+
+
+def _compared(runs: DataFrame, width: int) -> DataFrame:
+    """``_earlier_windows`` over all runs, those of one key together."""
 
-    return docs.select("doc_id", "text", "runs").mapInArrow(run, "hash bigint, doc_id bigint, start int")
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            keys = table["key"].to_numpy()
+            # Rows come sorted by key; the last key may go on in the next batch.
+            cut = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
+            if cut:
+                yield _earlier_windows(pa.concat_tables([*held, table.slice(0, cut)]), width)
+                held = []
+            held.append(table.slice(cut))
+        if sum(map(len, held)):
+            yield _earlier_windows(pa.concat_tables(held), width)
+
+    return runs.repartition("key").sortWithinPartitions("key").mapInArrow(run, "doc_id bigint, start int, stop int")
 
 
 def repeated_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -96,13 +137,11 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         window_runs(docs, width).repartition("key").withColumn("first_doc", F.min("doc_id").over(same))
         .withColumns({"low": F.min("doc_id").over(one), "high": F.max("doc_id").over(one),
                       "mixed": F.min("content").over(one) != F.max("content").over(one)})
-        .where("low < high and (mixed or doc_id > first_doc)").drop("key", "content", "high"), os.path.join(folder, "runs"))
+        .where("low < high and (mixed or doc_id > first_doc)").drop("content", "low", "high", "mixed"), os.path.join(folder, "runs"))
     whole = shared.where("doc_id > first_doc").select("doc_id", "start", (F.col("start") + F.col("n") + width - 1).alias("stop"))
     # The first holder of a content stands for it in the comparison of single windows.
-    open_runs = shared.where("doc_id = first_doc").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
-    windows = _windows(docs.select("doc_id", "text").join(open_runs, "doc_id"), width)
-    single = (windows.withColumn("first_doc", F.min("doc_id").over(Window.partitionBy("hash"))).where("doc_id > first_doc")
-              .select("doc_id", "start", (F.col("start") + width).alias("stop")))
+    open_runs = shared.where("doc_id = first_doc").groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "n")).alias("runs"))
+    single = _compared(_run_bytes(docs.select("doc_id", "text").join(open_runs, "doc_id"), width), width)
     return whole.union(single).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
