@@ -119,8 +119,8 @@ def near_vector_groups(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     non-finite numbers, and those without label or id, are linked with
     nothing. Rows sharing an id count as one vector.
 
-    No pair below ``cosine`` is linked. A pair just at it is missed about
-    once in a thousand times; the closer the vectors, the rarer.
+    No pair below ``cosine`` is linked. Of pairs just at it about one in a
+    hundred is missed; the closer the vectors, the rarer.
     """
     spark = vectors.sparkSession
     folder = run_dir(spark, "vectors")
