@@ -120,13 +120,13 @@ class Merger:
 
 
 def encoded_blocks(batches: Iterable[pa.RecordBatch], ranks: dict[bytes, int],
-                   text: str) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+                   text: str, cache_pieces: int = CACHE_PIECES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Blocks of rows with the ids of each row."""
     merger, known = Merger(ranks), {}
     for rows, data, offsets in text_blocks(batches, text):
         starts = piece_starts(data, offsets)
         found = pieces(data, starts)
-        if len(known) > CACHE_PIECES:
+        if len(known) > cache_pieces:
             known.clear()
         new = list(set(found).difference(known))
         known.update(zip(new, merger.merge(new)))
