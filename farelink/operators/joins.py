@@ -9,7 +9,7 @@ beyond the bound both sides are shuffled on the key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest number of rows a user-supplied lookup side may have to be broadcast.
@@ -64,42 +64,43 @@ def time_in_ranges(points: DataFrame, ranges: DataFrame, time_column: str, close
     )
 
 
+# Side in degrees of the smallest grid cells for boxes. Each further level has cells four times as wide; those of the
+# last are wider than the globe.
+BOX_CELL_DEG = 0.01
+BOX_LEVELS = 9
+
+
 def point_in_boxes(points: DataFrame, boxes: DataFrame, lat_column: str, lng_column: str,
-                   cell_deg: float = 0.01, max_broadcast_rows: int = 10_000) -> DataFrame:
+                   max_broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Pair rows of ``points`` with every box holding their point, edges included.
 
     ``boxes`` has ``box_id``, ``lower_lat``, ``lower_lng``, ``upper_lat``
     and ``upper_lng``. Corners are taken as given; swapped or NULL corners
     hold nothing. All box columns except the corners are carried.
 
-    A box table of checked small size is broadcast and tested against each
-    point as it streams by, so the point side is never shuffled. A larger
-    box table is exploded into grid cells of ``cell_deg`` degrees and
-    joined on the cell.
+    A box lies in the grid whose cells are just wider than it, so it touches
+    at most four cells whatever its size. A point has one cell in each grid
+    and meets only the boxes that touch it.
     """
     lat, lng = F.col(lat_column), F.col(lng_column)
-    valid = boxes.where(
-        (F.col("lower_lat") <= F.col("upper_lat")) & (F.col("lower_lng") <= F.col("upper_lng"))
-    ).select(
-        *[F.col(c) for c in boxes.columns if c not in ("lower_lat", "lower_lng", "upper_lat", "upper_lng")],
-        F.col("lower_lat").alias("_lo_lat"), F.col("lower_lng").alias("_lo_lng"),
-        F.col("upper_lat").alias("_hi_lat"), F.col("upper_lng").alias("_hi_lng"),
-    )
-    inside = (
-        (lat >= F.col("_lo_lat")) & (lat <= F.col("_hi_lat"))
-        & (lng >= F.col("_lo_lng")) & (lng <= F.col("_hi_lng"))
-    )
-    corners = ["_lo_lat", "_lo_lng", "_hi_lat", "_hi_lng"]
-    if fits(valid, max_broadcast_rows):
-        return points.join(F.broadcast(valid), inside, "inner").drop(*corners)
-    size = F.lit(cell_deg)
-    cells = valid.withColumn(
-        "_cy", F.explode(F.sequence(F.floor(F.col("_lo_lat") / size), F.floor(F.col("_hi_lat") / size)))
-    ).withColumn(
-        "_cx", F.explode(F.sequence(F.floor(F.col("_lo_lng") / size), F.floor(F.col("_hi_lng") / size)))
-    )
-    keyed = points.withColumns({"_py": F.floor(lat / size), "_px": F.floor(lng / size)})
-    return (
-        keyed.join(cells, (F.col("_py") == F.col("_cy")) & (F.col("_px") == F.col("_cx")) & inside, "inner")
-        .drop("_py", "_px", "_cy", "_cx", *corners)
+    corners = ["lower_lat", "lower_lng", "upper_lat", "upper_lng"]
+    extent = F.greatest(F.col("upper_lat") - F.col("lower_lat"), F.col("upper_lng") - F.col("lower_lng"))
+    # Boxes wider than every grid's cells, which hold no more points than one around the globe, use the last.
+    level = F.least(F.lit(BOX_LEVELS - 1), F.greatest(F.lit(0), F.ceil(F.log2(extent / BOX_CELL_DEG) / 2))).cast("int")
+
+    def cell(degrees: Column) -> Column:
+        clipped = F.greatest(F.lit(-360.0), F.least(F.lit(360.0), degrees))
+        return F.floor(clipped / (F.lit(BOX_CELL_DEG) * F.pow(F.lit(4.0), F.col("_level"))))
+
+    placed = (
+        boxes.where((F.col("lower_lat") <= F.col("upper_lat")) & (F.col("lower_lng") <= F.col("upper_lng")))
+        .withColumn("_level", F.when(extent > 0, level).otherwise(F.lit(0)))
+        .withColumn("_y", F.explode(F.sequence(cell(F.col("lower_lat")), cell(F.col("upper_lat")))))
+        .withColumn("_x", F.explode(F.sequence(cell(F.col("lower_lng")), cell(F.col("upper_lng")))))
+        .withColumnsRenamed({c: f"_{c}" for c in corners})
     )
+    keyed = (points.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(BOX_LEVELS - 1))))
+             .withColumns({"_y": cell(lat), "_x": cell(lng)}))
+    inside = lat.between(F.col("_lower_lat"), F.col("_upper_lat")) & lng.between(F.col("_lower_lng"), F.col("_upper_lng"))
+    return (keyed.join(maybe_broadcast(placed, max_broadcast_rows), ["_level", "_y", "_x"]).where(inside)
+            .drop("_level", "_y", "_x", *[f"_{c}" for c in corners]))
