@@ -23,8 +23,18 @@ space-time cell plus the exact predicate as a residual:
 The cell functions are monotonic, so a pickup inside a window always sits
 in one of that window's cells, and as a pickup has a single cell no pair
 is produced twice. The join shuffles both sides on the cell (or
-broadcasts one when Spark proves it small) and adaptive execution splits
-hot cells, such as a busy taxi stand in a busy minute, across tasks.
+broadcasts one when Spark proves it small).
+
+Hot cells, such as a busy stand in a busy minute, are split on both sides:
+pickups and windows each fall into slices by a hash of their columns, and
+every pickup slice meets every window slice under a key of its own. Hot
+cells are found on the rows whose hash falls into a fixed share, so the same
+rows give the same slices however often Spark computes them, and no job runs
+while the plan is built. The result is exact whatever the estimate.
+
+Reports that only count or average links need no pairs of trips.
+``link_events`` pairs the distinct dropoff and pickup events instead, each
+pair with the number of links it stands for.
 """
 
 from __future__ import annotations
@@ -37,17 +47,27 @@ from pyspark.sql import functions as F
 from farelink.functions.geo import delta_degrees, great_circle_m
 from farelink.functions.timegap import gap_interval, gap_seconds
 from farelink.operators.regions import duration_micros
-from farelink.schema import FROM_COLUMNS, TO_COLUMNS, TRIP_COLUMNS
+from farelink.schema import EARTH_RADIUS_M, FROM_COLUMNS, TO_COLUMNS, TRIP_COLUMNS
 
 DEFAULT_DURATION = timedelta(seconds=60)
 DEFAULT_DISTANCE_M = 20.0
 
-# Pickups one join task should meet in one cell; a hotter cell is split into slices.
-HOT_CELL_ROWS = 200_000
+DROPOFF_EVENT = ("dropoff_time", "dropoff_lat", "dropoff_lng")
+PICKUP_EVENT = ("pickup_time", "pickup_lat", "pickup_lng")
 
-# Share of pickups sampled to find hot cells.
+# Columns naming a space-time cell.
+CELL = ("_t", "_y", "_x")
+
+# Rows of one side that one join task should meet in one cell; a hotter cell is split into slices.
+HOT_CELL_ROWS = 20_000
+
+# Share of rows looked at to find hot cells.
 HOT_CELL_SAMPLE = 0.01
 
+# Most cells split into slices, the hottest first; bounds the broadcast table of hot cells.
+# Adaptive execution is left to split the partitions of any further ones.
+MAX_HOT_CELLS = 100_000
+
 
 def _side(trips: DataFrame, prefix: str, keep: tuple[str, ...]) -> DataFrame:
     return trips.select(*[F.col(c).alias(f"{prefix}{c}") for c in keep + TRIP_COLUMNS])
@@ -81,90 +101,124 @@ def link_pairs(froms: DataFrame, tos: DataFrame, duration: timedelta | int | flo
     trips already linked uses the two directions separately, so that the
     links among the old trips are not computed again.
 
-    Hot cells: a cell holding more than ``max_cell_rows`` pickups, such
-    as a busy stand in a busy minute, is split into slices by a hash of
-    the pickup's columns, with every window touching it copied once per
-    slice (``hot_cell_sample`` is the share of pickups sampled to find them). A slice is a join key of its own, so no task meets more than
-    about ``max_cell_rows`` pickups of one cell. Hot cells and their
-    slice counts are estimated on a seeded sample of the pickups; the
-    result is exact whatever the estimate, as each pickup lands in one
-    slice and each window in all of them. The table of hot cells is
-    broadcast after a check of its size. ``None`` turns slicing off.
+    ``max_cell_rows`` is the number of rows of either side above which a
+    cell is split, ``hot_cell_sample`` the share of rows looked at to find
+    such cells. ``None`` turns splitting off.
     """
-    window_us = duration_micros(duration)
-    delta = delta_degrees(distance_m)
-    if int(cell_factor) < 1:
-        raise ValueError("cell_factor must be >= 1")
     keep = tuple(keep)
-    a = _side(froms, "from_", keep)
-    b = _side(tos, "to_", keep)
-    out_columns = [f"from_{c}" for c in keep + TRIP_COLUMNS] + [f"to_{c}" for c in keep + TRIP_COLUMNS]
-    if window_us == 0:
-        nulls = [F.lit(None).cast(b.schema[c].dataType).alias(c) for c in b.columns]
-        return a.where(F.lit(False)).select(*a.columns, *nulls).select(*out_columns)
+    return _join_windows(_side(froms, "from_", keep), _side(tos, "to_", keep), F.lit(duration_micros(duration)),
+                         F.lit(delta_degrees(distance_m)), cell_factor, max_cell_rows, hot_cell_sample)
+
+
+def link_events(trips: DataFrame, duration: timedelta | int | float = DEFAULT_DURATION,
+                distance_m: float = DEFAULT_DISTANCE_M) -> DataFrame:
+    """The links of ``trips`` by event: equal dropoffs and equal pickups are paired once.
 
-    bucket = F.lit(int(cell_factor) * window_us)
-    side = F.lit(int(cell_factor) * 2.0 * delta)
-    d = F.lit(delta)
+    Columns: the time and point of the dropoff and of the following pickup,
+    named as in links, and ``pairs``, the number of links between them. The
+    sum of ``pairs`` is the number of links. Repeated times at a busy stand
+    cost one row instead of one for every pair of trips.
+    """
+    froms, tos = _events(trips)
+    return _event_pairs(_join_windows(froms, tos, F.lit(duration_micros(duration)), F.lit(delta_degrees(distance_m))))
+
+
+def link_events_by_setting(trips: DataFrame, settings: DataFrame) -> DataFrame:
+    """The link events of every setting (``window_seconds``, ``distance_m``, both above 0 and distinct) in one join.
+
+    Each setting has cells of its own size, so it costs what its own links
+    cost. The settings' two columns come first.
+    """
+    chosen = ("window_seconds", "distance_m")
+    froms, tos = _events(trips)
+    settings = settings.select(*chosen)
+    pairs = _join_windows(froms.crossJoin(settings), tos.crossJoin(settings), F.col("window_seconds") * 1_000_000,
+                          F.degrees(F.col("distance_m") / EARTH_RADIUS_M), by=chosen)
+    return _event_pairs(pairs, chosen)
+
+
+def _events(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct dropoff and pickup events with the number of trips that share each."""
+    return (
+        trips.groupBy(*[F.col(c).alias(f"from_{c}") for c in DROPOFF_EVENT]).agg(F.count(F.lit(1)).alias("_from_trips")),
+        trips.groupBy(*[F.col(c).alias(f"to_{c}") for c in PICKUP_EVENT]).agg(F.count(F.lit(1)).alias("_to_trips")),
+    )
+
+
+def _event_pairs(joined: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    return joined.select(*by, *[f"from_{c}" for c in DROPOFF_EVENT], *[f"to_{c}" for c in PICKUP_EVENT],
+                         (F.col("_from_trips") * F.col("_to_trips")).alias("pairs"))
+
+
+def _join_windows(a: DataFrame, b: DataFrame, window_us: Column, delta: Column, cell_factor: int = 2,
+                  max_cell_rows: int | None = HOT_CELL_ROWS, hot_cell_sample: float = HOT_CELL_SAMPLE,
+                  by: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of ``a`` (``from_dropoff_*``) with the rows of ``b`` (``to_pickup_*``) in their window and box.
+
+    ``by`` names columns of both sides that must agree; ``window_us`` and ``delta`` may use them.
+    """
+    if int(cell_factor) < 1:
+        raise ValueError("cell_factor must be >= 1")
+    out_columns = a.columns + [c for c in b.columns if c not in by]
+    # An empty window holds nothing and has no cells.
+    a = a.where(window_us > 0)
+    bucket = F.greatest(window_us, F.lit(1)) * int(cell_factor)
+    side = delta * (2.0 * int(cell_factor))
 
     drop_us = F.unix_micros(F.col("from_dropoff_time"))
     drop_lat, drop_lng = F.col("from_dropoff_lat"), F.col("from_dropoff_lng")
-    lo_lat, hi_lat = drop_lat - d, drop_lat + d
-    lo_lng, hi_lng = drop_lng - d, drop_lng + d
+    lo_lat, hi_lat = drop_lat - delta, drop_lat + delta
+    lo_lng, hi_lng = drop_lng - delta, drop_lng + delta
     windows = (
-        a.withColumn("_wt", F.explode(F.sequence(F.floor(drop_us / bucket),
-                                                 F.floor((drop_us + F.lit(window_us - 1)) / bucket))))
-        .withColumn("_wy", F.explode(F.sequence(F.floor(lo_lat / side), F.floor(hi_lat / side))))
-        .withColumn("_wx", F.explode(F.sequence(F.floor(lo_lng / side), F.floor(hi_lng / side))))
+        a.withColumn("_t", F.explode(F.sequence(F.floor(drop_us / bucket),
+                                                F.floor((drop_us + window_us - 1) / bucket))))
+        .withColumn("_y", F.explode(F.sequence(F.floor(lo_lat / side), F.floor(hi_lat / side))))
+        .withColumn("_x", F.explode(F.sequence(F.floor(lo_lng / side), F.floor(hi_lng / side))))
     )
 
     pick_us = F.unix_micros(F.col("to_pickup_time"))
     pick_lat, pick_lng = F.col("to_pickup_lat"), F.col("to_pickup_lng")
-    pickups = b.withColumns({
-        "_pt": F.floor(pick_us / bucket),
-        "_py": F.floor(pick_lat / side),
-        "_px": F.floor(pick_lng / side),
-    })
-
-    on = (F.col("_wt") == F.col("_pt")) & (F.col("_wy") == F.col("_py")) & (F.col("_wx") == F.col("_px"))
+    pickups = b.withColumns({"_t": F.floor(pick_us / bucket), "_y": F.floor(pick_lat / side),
+                             "_x": F.floor(pick_lng / side)})
+    key = [*by, *CELL]
     if max_cell_rows:
-        windows, pickups = _salt_hot_cells(windows, pickups, int(max_cell_rows), hot_cell_sample)
-        on = on & (F.col("_ws") == F.col("_ps"))
-    on = (
-        on
-        & (pick_us >= drop_us) & (pick_us < drop_us + F.lit(window_us))
+        windows, pickups = _slice_hot_cells(windows, a.columns, pickups, b.columns, key, int(max_cell_rows),
+                                            hot_cell_sample)
+        key = key + ["_window_slice", "_pickup_slice"]
+    inside = (
+        (pick_us >= drop_us) & (pick_us < drop_us + window_us)
         & (pick_lat >= lo_lat) & (pick_lat <= hi_lat)
         & (pick_lng >= lo_lng) & (pick_lng <= hi_lng)
     )
-    return windows.join(pickups, on, "inner").select(*out_columns)
-
-
-def _salt_hot_cells(windows: DataFrame, pickups: DataFrame, max_cell_rows: int,
-                    sample_rate: float | None = None) -> tuple[DataFrame, DataFrame]:
-    from farelink.operators.joins import maybe_broadcast
-
-    rate = min(1.0, HOT_CELL_SAMPLE if sample_rate is None else sample_rate)
-    sample = pickups.select("_pt", "_py", "_px").sample(False, rate, 29) if rate < 1.0 else pickups
-    hot = (sample.groupBy("_pt", "_py", "_px").agg((F.count(F.lit(1)) / F.lit(rate)).alias("_n"))
-           .where(F.col("_n") > F.lit(max_cell_rows))
-           .select(F.col("_pt").alias("_ht"), F.col("_py").alias("_hy"), F.col("_px").alias("_hx"),
-                   F.ceil(F.col("_n") / F.lit(max_cell_rows)).cast("int").alias("_slices")))
-    hot = maybe_broadcast(hot)
-    slices = F.coalesce(F.col("_slices"), F.lit(1))
-    pick_cols = [c for c in pickups.columns if c.startswith("to_")]
-    salted_pickups = (
-        pickups.join(hot, (F.col("_pt") == F.col("_ht")) & (F.col("_py") == F.col("_hy"))
-                     & (F.col("_px") == F.col("_hx")), "left")
-        .withColumn("_ps", F.pmod(F.xxhash64(*pick_cols), slices).cast("int"))
-        .drop("_ht", "_hy", "_hx", "_slices")
-    )
-    salted_windows = (
-        windows.join(hot, (F.col("_wt") == F.col("_ht")) & (F.col("_wy") == F.col("_hy"))
-                     & (F.col("_wx") == F.col("_hx")), "left")
-        .withColumn("_ws", F.explode(F.sequence(F.lit(0), slices - 1)))
-        .drop("_ht", "_hy", "_hx", "_slices")
-    )
-    return salted_windows, salted_pickups
+    return windows.join(pickups, key, "inner").where(inside).select(*out_columns)
+
+
+def _slice_hot_cells(windows: DataFrame, window_columns: list[str], pickups: DataFrame, pickup_columns: list[str],
+                     cell: list[str], max_rows: int, sample: float) -> tuple[DataFrame, DataFrame]:
+    """Both sides with ``_window_slice`` and ``_pickup_slice``, 0 outside hot cells."""
+    share = max(1, round(1 / sample))
+
+    def looked_at(side: DataFrame, columns: list[str], is_window: int) -> DataFrame:
+        # The leading constant keeps this hash apart from the one that chooses slices.
+        rows = side.where(F.pmod(F.xxhash64(F.lit("sample"), *columns), F.lit(share)) == 0)
+        return rows.select(*cell, F.lit(is_window).alias("_w"), F.lit(1 - is_window).alias("_p"))
+
+    counts = (looked_at(windows, window_columns, 1).unionByName(looked_at(pickups, pickup_columns, 0))
+              .groupBy(*cell).agg((F.sum("_w") * share).alias("_w"), (F.sum("_p") * share).alias("_p")))
+    hot = (counts.where(((F.col("_w") > max_rows) | (F.col("_p") > max_rows)) & (F.col("_w") * F.col("_p") > 0))
+           .orderBy((F.col("_w").cast("double") * F.col("_p")).desc(), *cell).limit(MAX_HOT_CELLS)
+           .select(*cell, F.ceil(F.col("_w") / max_rows).cast("int").alias("_ws"),
+                   F.ceil(F.col("_p") / max_rows).cast("int").alias("_ps")))
+
+    def sliced(side: DataFrame, columns: list[str], own: tuple[str, str], other: tuple[str, str]) -> DataFrame:
+        count, other_count = (F.coalesce(F.col(c), F.lit(1)) for c in (own[0], other[0]))
+        return (side.join(F.broadcast(hot), cell, "left")
+                .withColumn(own[1], F.pmod(F.xxhash64(*columns), count).cast("int"))
+                .withColumn(other[1], F.explode(F.sequence(F.lit(0), other_count - 1)))
+                .drop("_ws", "_ps"))
+
+    window, pickup = ("_ws", "_window_slice"), ("_ps", "_pickup_slice")
+    return sliced(windows, window_columns, window, pickup), sliced(pickups, pickup_columns, pickup, window)
 
 
 def links_touching(new: DataFrame, old: DataFrame | None, duration: timedelta | int | float = DEFAULT_DURATION,

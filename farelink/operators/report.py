@@ -3,6 +3,9 @@
 Each report is a single lazy aggregate where possible, so Catalyst fuses
 the measures into one pass with partial (map-side) aggregation, and hot
 groups are combined before any shuffle.
+
+Reports that only count or average links take either links or the link
+events of ``link_events``, where ``pairs`` tells how many links a row stands for.
 """
 
 from __future__ import annotations
@@ -11,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelink.functions.timegap import gap_seconds
-from farelink.operators.linking import link_distance_m, link_gap_seconds, same_location
+from farelink.operators.linking import DROPOFF_EVENT, PICKUP_EVENT, link_distance_m, link_gap_seconds, same_location
 from farelink.operators.ordering import first_n, with_global_rank
-from farelink.schema import FROM_COLUMNS, LINK_COLUMNS, TRIP_COLUMNS
+from farelink.schema import LINK_COLUMNS, TRIP_COLUMNS
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
@@ -40,32 +43,58 @@ def trip_count(trips: DataFrame) -> DataFrame:
     return trips.agg(F.count(F.lit(1)).alias("trips"))
 
 
+def link_pairs_held(links: DataFrame) -> Column:
+    """How many links a row stands for."""
+    return F.col("pairs") if "pairs" in links.columns else F.lit(1)
+
+
+def link_count_columns(links: DataFrame) -> list[Column]:
+    """Aggregates ``links`` and ``same_location_links``."""
+    pairs = link_pairs_held(links)
+    return [
+        F.coalesce(F.sum(pairs), F.lit(0)).alias("links"),
+        F.coalesce(F.sum(F.when(same_location(links), pairs)), F.lit(0)).alias("same_location_links"),
+    ]
+
+
 def link_counts(links: DataFrame) -> DataFrame:
     """One row: ``links`` and ``same_location_links``."""
-    return links.agg(
-        F.count(F.lit(1)).alias("links"),
-        F.count_if(same_location(links)).alias("same_location_links"),
-    )
+    return links.agg(*link_count_columns(links))
 
 
-def _same_gap(links: DataFrame) -> Column:
-    return F.when(same_location(links), link_gap_seconds())
+def weighted_mean(value: Column, pairs: Column) -> Column:
+    """Mean of ``value``, each counted ``pairs`` times; NULL values do not count."""
+    return F.sum(value.cast("double") * pairs) / F.sum(F.when(value.isNotNull(), pairs))
 
 
-def _gap_stat_columns(links: DataFrame) -> list[Column]:
-    g = _same_gap(links)
+def gap_stat_columns(gap: Column, pairs: Column) -> list[Column]:
+    """Count, mean, population deviation, max and min of ``gap``, each counted ``pairs`` times."""
+    n = F.sum(F.when(gap.isNotNull(), pairs))
+    total = F.sum(gap.cast("double") * pairs)
+    squares = F.sum(gap.cast("double") * gap * pairs)
+    # Gaps are whole seconds, so the difference is exact and cannot dip below zero but by rounding of huge sums.
+    spread = F.sqrt(F.greatest(n * squares - total * total, F.lit(0.0))) / n
     return [
-        F.count(g).alias("gap_count"),
-        F.avg(g).alias("gap_mean"),
-        F.stddev_pop(g).alias("gap_stddev"),
-        F.max(g).alias("gap_max"),
-        F.min(g).alias("gap_min"),
+        F.coalesce(n, F.lit(0)).alias("gap_count"),
+        weighted_mean(gap, pairs).alias("gap_mean"),
+        spread.alias("gap_stddev"),
+        F.max(gap).alias("gap_max"),
+        F.min(gap).alias("gap_min"),
     ]
 
 
+def same_location_gap_columns(links: DataFrame) -> list[Column]:
+    """The gap statistics of the same-location links."""
+    return gap_stat_columns(_same_gap(links), link_pairs_held(links))
+
+
+def _same_gap(links: DataFrame) -> Column:
+    return F.when(same_location(links), link_gap_seconds())
+
+
 def gap_stats(links: DataFrame) -> DataFrame:
     """Count, mean, population deviation, max and min of whole-second gaps of same-location links."""
-    return links.agg(*_gap_stat_columns(links))
+    return links.agg(*same_location_gap_columns(links))
 
 
 def link_summary(trips: DataFrame, links: DataFrame) -> DataFrame:
@@ -76,9 +105,8 @@ def link_summary(trips: DataFrame, links: DataFrame) -> DataFrame:
     joined.
     """
     link_row = links.agg(
-        F.count(F.lit(1)).alias("links"),
-        F.count_if(same_location(links)).alias("same_location_links"),
-        *_gap_stat_columns(links),
+        *link_count_columns(links),
+        *same_location_gap_columns(links),
     )
     return trip_count(trips).crossJoin(link_row).select(
         "trips", "links", "same_location_links", "gap_count", "gap_mean", "gap_stddev", "gap_max", "gap_min"
@@ -119,10 +147,7 @@ def sort_trips(trips: DataFrame, by: str = "dropoff") -> DataFrame:
 
 def gap_histogram(links: DataFrame) -> DataFrame:
     """Links and same-location links per whole-second gap."""
-    return links.groupBy(link_gap_seconds().alias("gap_seconds")).agg(
-        F.count(F.lit(1)).alias("links"),
-        F.count_if(same_location(links)).alias("same_location_links"),
-    )
+    return links.groupBy(link_gap_seconds().alias("gap_seconds")).agg(*link_count_columns(links))
 
 
 def top_link_points(links: DataFrame, n: int = 20) -> DataFrame:
@@ -135,9 +160,8 @@ def top_link_points(links: DataFrame, n: int = 20) -> DataFrame:
     per_point = links.groupBy(
         F.col("from_dropoff_lat").alias("lat"), F.col("from_dropoff_lng").alias("lng")
     ).agg(
-        F.count(F.lit(1)).alias("links"),
-        F.count_if(same_location(links)).alias("same_location_links"),
-        F.avg(link_gap_seconds()).alias("mean_gap_seconds"),
+        *link_count_columns(links),
+        weighted_mean(link_gap_seconds(), link_pairs_held(links)).alias("mean_gap_seconds"),
     )
     order = [F.col("links").desc(), F.col("lat").asc(), F.col("lng").asc()]
     return first_n(per_point, order, n).select("rank", "lat", "lng", "links", "same_location_links",
@@ -146,82 +170,76 @@ def top_link_points(links: DataFrame, n: int = 20) -> DataFrame:
 
 def link_distance_stats(links: DataFrame) -> DataFrame:
     """Count, zero-distance count, mean, max and min great-circle metres over links."""
-    d = link_distance_m()
+    d, pairs = link_distance_m(), link_pairs_held(links)
     return links.agg(
-        F.count(F.lit(1)).alias("links"),
-        F.count_if(d == 0).alias("zero_distance_links"),
-        F.avg(d).alias("mean_m"),
+        F.coalesce(F.sum(pairs), F.lit(0)).alias("links"),
+        F.coalesce(F.sum(F.when(d == 0, pairs)), F.lit(0)).alias("zero_distance_links"),
+        weighted_mean(d, pairs).alias("mean_m"),
         F.max(d).alias("max_m"),
         F.min(d).alias("min_m"),
     )
 
 
-def _null_safe_on(left_cols, right_cols) -> Column:
-    cond = None
-    for lc, rc in zip(left_cols, right_cols):
-        term = F.col(lc).eqNullSafe(F.col(rc))
-        cond = term if cond is None else cond & term
-    return cond
-
-
-def _distinct_trips(trips: DataFrame) -> DataFrame:
-    """Distinct trip values with their number of copies, combined map-side."""
-    return trips.groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+def _with_links(events: DataFrame, side: str, columns: tuple[str, ...], per_event: DataFrame) -> DataFrame:
+    """``events`` with what ``per_event``, keyed by ``<side>_<column>``, holds for them, if anything."""
+    on = [F.col(c).eqNullSafe(F.col(f"{side}_{c}")) for c in columns]
+    return events.join(per_event, on, "left").drop(*[f"{side}_{c}" for c in columns])
 
 
 def link_degree_histogram(trips: DataFrame, links: DataFrame) -> DataFrame:
     """Per side ('out', 'in') and degree, the number of trip rows with that many links.
 
-    Trips have no id, so a trip is its value: the links leaving a value
-    with c copies number c · degree. Degrees are recovered per distinct
-    value and weighted by copies.
+    The links leaving a trip depend only on the time and point of its
+    dropoff, those reaching it on its pickup. The links of an event that c
+    trips share number c · degree.
     """
-    distinct = _distinct_trips(trips)
-    out_links = links.groupBy(*[F.col(f"from_{c}").alias(f"_k_{c}") for c in TRIP_COLUMNS]).agg(
-        F.count(F.lit(1)).alias("_links"))
-    in_links = links.groupBy(*[F.col(f"to_{c}").alias(f"_k_{c}") for c in TRIP_COLUMNS]).agg(
-        F.count(F.lit(1)).alias("_links"))
-    keys = [f"_k_{c}" for c in TRIP_COLUMNS]
+    def side(name: str, end: str, columns: tuple[str, ...]) -> DataFrame:
+        events = trips.groupBy(*columns).agg(F.count(F.lit(1)).alias("_trips"))
+        linked = links.groupBy(*[f"{end}_{c}" for c in columns]).agg(F.sum(link_pairs_held(links)).alias("_links"))
+        degree = (F.coalesce(F.col("_links"), F.lit(0)) / F.col("_trips")).cast("bigint")
+        return _with_links(events, end, columns, linked).groupBy(F.lit(name).alias("side"), degree.alias("degree")).agg(
+            F.sum("_trips").alias("trips"))
 
-    def side(name: str, counted: DataFrame) -> DataFrame:
-        joined = distinct.join(counted, _null_safe_on(TRIP_COLUMNS, keys), "left")
-        degree = (F.coalesce(F.col("_links"), F.lit(0)) / F.col("copies")).cast("bigint")
-        return joined.groupBy(F.lit(name).alias("side"), degree.alias("degree")).agg(
-            F.sum("copies").cast("bigint").alias("trips"))
+    return side("out", "from", DROPOFF_EVENT).unionByName(side("in", "to", PICKUP_EVENT))
 
-    return side("out", out_links).unionByName(side("in", in_links))
+
+def with_followed(trips: DataFrame, links: DataFrame) -> DataFrame:
+    """``trips``, which hold the dropoff's time and point, with ``followed``: whether a link leaves the dropoff."""
+    left = links.select(*[f"from_{c}" for c in DROPOFF_EVENT]).distinct().withColumn("_followed", F.lit(True))
+    return (_with_links(trips, "from", DROPOFF_EVENT, left)
+            .withColumn("followed", F.coalesce("_followed", F.lit(False))).drop("_followed"))
 
 
 def followon_rate_by_hour(trips: DataFrame, links: DataFrame) -> DataFrame:
     """Per UTC hour of day of dropoff: trips, trips followed by a link, and the rate."""
-    distinct = _distinct_trips(trips)
-    followed = links.select(*[F.col(f"from_{c}").alias(f"_k_{c}") for c in TRIP_COLUMNS]).distinct()
-    keys = [f"_k_{c}" for c in TRIP_COLUMNS]
-    joined = distinct.join(followed.withColumn("_followed", F.lit(True)),
-                           _null_safe_on(TRIP_COLUMNS, keys), "left")
+    events = trips.groupBy(*DROPOFF_EVENT).agg(F.count(F.lit(1)).alias("_trips"))
     return (
-        joined.groupBy(utc_hour_of_day(F.col("dropoff_time")).alias("hour"))
+        with_followed(events, links).groupBy(utc_hour_of_day(F.col("dropoff_time")).alias("hour"))
         .agg(
-            F.sum("copies").cast("bigint").alias("trips"),
-            F.sum(F.when(F.col("_followed"), F.col("copies")).otherwise(0)).cast("bigint").alias("followed"),
+            F.sum("_trips").alias("trips"),
+            F.sum(F.when(F.col("followed"), F.col("_trips")).otherwise(0)).alias("followed"),
         )
         .withColumn("rate", F.col("followed") / F.col("trips"))
     )
 
 
-def first_followon_pickup(links: DataFrame) -> DataFrame:
+def first_followon_pickup(trips: DataFrame, links: DataFrame) -> DataFrame:
     """Per a trip value: candidates, earliest follow-on pickup, its gap, and whether it is same-location.
 
+    Found once per dropoff event and then given to the trips that share it.
     ``min(struct(time, not same))`` finds the earliest time and, among the
     links at that time, prefers a same-location one, in one aggregate.
     """
     first = F.min(F.struct(F.col("to_pickup_time").alias("t"), (~same_location(links)).alias("other")))
+    event = [f"from_{c}" for c in DROPOFF_EVENT]
+    per_event = links.groupBy(*event).agg(F.sum(link_pairs_held(links)).alias("_links"), first.alias("_first"))
+    copies = trips.groupBy(*[F.col(c).alias(f"from_{c}") for c in TRIP_COLUMNS]).agg(F.count(F.lit(1)).alias("_copies"))
+    shared = trips.groupBy(*[F.col(c).alias(f"from_{c}") for c in DROPOFF_EVENT]).agg(F.count(F.lit(1)).alias("_trips"))
     return (
-        links.groupBy(*FROM_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("candidates"), first.alias("_first"))
+        copies.join(per_event.join(shared, event), event)
         .select(
-            *FROM_COLUMNS,
-            "candidates",
+            *[f"from_{c}" for c in TRIP_COLUMNS],
+            (F.col("_links") / F.col("_trips") * F.col("_copies")).cast("bigint").alias("candidates"),
             F.col("_first.t").alias("first_pickup_time"),
             gap_seconds(F.col("from_dropoff_time"), F.col("_first.t")).alias("first_gap_seconds"),
             (~F.col("_first.other")).alias("same_location"),
@@ -233,13 +251,8 @@ def daily_link_summary(trips: DataFrame, links: DataFrame) -> DataFrame:
     """Per UTC day: trips picked up, links by b's pickup day, same-location links and their gaps."""
     day_trips = trips.groupBy(utc_date(F.col("pickup_time")).alias("day")).agg(
         F.count(F.lit(1)).alias("trips"))
-    g = _same_gap(links)
     day_links = links.groupBy(utc_date(F.col("to_pickup_time")).alias("day")).agg(
-        F.count(F.lit(1)).alias("links"),
-        F.count_if(same_location(links)).alias("same_location_links"),
-        F.avg(g).alias("gap_mean"),
-        F.stddev_pop(g).alias("gap_stddev"),
-    )
+        *link_count_columns(links), *same_location_gap_columns(links))
     return day_trips.join(day_links, "day", "full").select(
         "day",
         F.coalesce("trips", F.lit(0)).cast("bigint").alias("trips"),

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import math
+import statistics
 from datetime import timedelta
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from farelink.functions.geo import delta_degrees
-from farelink.operators import linking
+from farelink.operators import linking, report, requests
 from helpers import bag, trip, trips_df
 
 D = delta_degrees(20.0)
@@ -152,16 +154,51 @@ def test_hot_cells_split_into_slices_give_the_same_links(spark):
     assert sum(plain.values()) > 1000
 
 
-def test_salting_spreads_a_hot_cell(spark):
-    from pyspark.sql import functions as F
-
-    rows = [trip(100 + i % 50, LAT, LNG, 400 + i, 1.0 + i * 1e-3, 1.0) for i in range(120)]
+def test_hot_cells_are_split_on_both_sides(spark):
+    # Made-up stand: 120 trips that start and end at one point in one minute.
+    df = trips_df(spark, [trip(i % 50, LAT, LNG, i % 50, LAT, LNG, i) for i in range(120)])
+    a = df.select(*[F.col(c).alias(f"from_{c}") for c in df.columns])
+    b = df.select(*[F.col(c).alias(f"to_{c}") for c in df.columns])
+    cell = {c: F.lit(0) for c in linking.CELL}
+    windows, pickups = linking._slice_hot_cells(a.withColumns(cell), a.columns, b.withColumns(cell), b.columns,
+                                                list(linking.CELL), 10, 1.0)
+    for side in (windows, pickups):
+        assert side.count() == 120 * 12
+        largest = side.groupBy("_window_slice", "_pickup_slice").count().agg(F.max("count")).first()[0]
+        assert largest < 40
+
+
+def test_links_do_not_depend_on_exchange_reuse_or_partitioning(spark):
+    rows = [trip(100 + i % 50, LAT, LNG, 100 + i % 40, LAT, LNG, i) for i in range(200)]
+    want = bag(_brute(rows, 60, 20.0))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = trips_df(spark, rows).repartitionByRange(5, "dropoff_time")
+        assert bag(linking.link_trips(df, max_cell_rows=5, hot_cell_sample=0.2).collect()) == want
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_link_events_count_every_pair_at_a_busy_stand(spark):
+    # Made-up stand where many trips share their times.
+    rows = [trip(100 + i % 5, LAT, LNG, 90 + i % 7, LAT + (i % 2) * D / 2, LNG, i) for i in range(150)]
     df = trips_df(spark, rows)
-    a = df.select(*[F.col(c).alias(f"from_{c}") for c in df.columns]).withColumns(
-        {"_wt": F.lit(0), "_wy": F.lit(0), "_wx": F.lit(0)})
-    b = df.select(*[F.col(c).alias(f"to_{c}") for c in df.columns]).withColumns(
-        {"_pt": F.lit(0), "_py": F.lit(0), "_px": F.lit(0)})
-    windows, pickups = linking._salt_hot_cells(a, b, 10, sample_rate=1.0)
-    assert windows.count() == 120 * 12
-    slices = {r._ps for r in pickups.collect()}
-    assert len(slices) > 6
+    links, events = linking.link_trips(df), linking.link_events(df)
+    assert events.count() < 100 < links.count() == len(_brute(rows, 60, 20.0))
+    assert bag(report.link_summary(df, events).collect()) == bag(report.link_summary(df, links).collect())
+    gaps = [int((r[8] - r[3]).total_seconds()) for r in _brute(rows, 60, 20.0) if r[4:6] == r[9:11]]
+    found = report.gap_stats(events).first()
+    assert found.gap_count == len(gaps) and found.gap_mean == pytest.approx(statistics.fmean(gaps))
+    assert found.gap_stddev == pytest.approx(statistics.pstdev(gaps))
+    degrees = {(r.side, r.degree): r.trips for r in report.link_degree_histogram(df, events).collect()}
+    assert sum(degree * n for (side, degree), n in degrees.items() if side == "in") == links.count()
+
+
+def test_a_thousand_settings_share_one_join(spark):
+    rows = [trip(i, LAT, LNG, 3 * i, LAT + D / 3, LNG, i) for i in range(30)]
+    settings = spark.range(1001).selectExpr("id tolerance_id", "id % 40 window_seconds", "10.0 + id % 3 * 5 distance_m")
+    got = {r.tolerance_id: r.links for r in
+           requests.link_summary_by_tolerance(trips_df(spark, rows), settings).collect()}
+    assert len(got) == 1001
+    for i in (0, 7, 39, 1000):
+        assert got[i] == len(_brute(rows, i % 40, 10.0 + i % 3 * 5))
