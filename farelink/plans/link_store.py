@@ -1,95 +1,86 @@
 """A trip and link table that grows by merging newly arrived trips.
 
-The store keeps its trips and links under one folder, one subfolder per
-merge, and a ``commits`` table naming the merges that finished. Readers see
-only committed merges, so a merge that fails halfway leaves nothing
-visible, and running it again starts cleanly under a new id.
-
-A merge takes trips keyed by ``feed_offset`` (base trips, loaded before
-any feed, have no key). It keeps only the keys the store does not hold yet,
-links them to each other and to the stored trips in both directions, and
-appends both; links among stored trips are never recomputed. Merging the
-same records again finds no new keys and adds nothing.
+The store shows only committed merges: one that fails halfway leaves nothing
+visible and can be run again.
+
+A merge takes trips keyed by ``feed_offset`` (base trips, loaded before any
+feed, have no key). Trips under new keys are added. A trip that differs from
+the one held under its key replaces it, as the key's next revision, and the
+links of the old revision go. Only links that touch an added trip are computed.
+Merging the same records again changes nothing.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farelink.operators import linking
 from farelink.plans.trip_reports import clean_trip_table
 from farelink.sources.tables import read_table
-from farelink.schema import LINK_COLUMNS, TRIP_COLUMNS
-from farelink.storage import path_exists, run_dir
+from farelink.schema import LINK_COLUMNS, TRIP_COLUMNS, TRIP_FIELDS
+from farelink.storage import CommittedTables, new_attempt, run_dir
 from farelink.streaming import feed
 
+# A revision of a keyed trip; both are NULL for base trips.
+_KEY = ("feed_offset", "revision")
+
+
+def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
+
+
+_RETIRED = _schema(*[(c, T.LongType()) for c in _KEY])
+_TRIPS = _schema(*[(c, T.LongType()) for c in _KEY], *TRIP_FIELDS)
+_LINKS = _schema(
+    *[(f"{end}_{c}", T.LongType()) for end in ("from", "to") for c in _KEY],
+    *[(f"{end}_{c}", dtype) for end in ("from", "to") for c, dtype in TRIP_FIELDS],
+    ("gap_seconds", T.LongType()), ("distance_m", T.DoubleType()),
+)
+
 
 class LinkStore:
     """Trips and their default links under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def _path(self, name: str, merge_id: str | None = None) -> str:
-        base = os.path.join(self.root, name)
-        return base if merge_id is None else os.path.join(base, f"merge={merge_id}")
-
-    def _committed(self, name: str, schema: str) -> DataFrame | None:
-        commits = self._path("commits")
-        if not path_exists(self.spark, commits):
-            return None
-        ids = self.spark.read.schema("committed boolean, merge string").parquet(commits).select("merge")
-        table = self.spark.read.schema(f"{schema}, merge string").parquet(self._path(name))
-        return table.join(F.broadcast(ids), "merge", "left_semi").drop("merge")
-
-    def trips(self) -> DataFrame | None:
-        """The committed trips: feed_offset (NULL for base trips) and the eight trip columns."""
-        return self._committed("trips", "feed_offset bigint, " + ", ".join(
-            f"{c} {t}" for c, t in _TRIP_TYPES.items()))
-
-    def links(self) -> DataFrame | None:
-        """The committed links: from_offset, to_offset, the 16 link columns, gap and distance."""
-        return self._committed("links", _LINK_SCHEMA)
-
-    def merge(self, trips: DataFrame) -> str:
-        """Add ``trips`` (feed_offset and the eight trip columns) and their new links; return the merge id."""
-        merge_id = uuid.uuid4().hex
-        new = trips.select(F.col("feed_offset").cast("bigint").alias("feed_offset"), *TRIP_COLUMNS)
-        old = self.trips()
-        if old is not None:
-            held = old.where(F.col("feed_offset").isNotNull()).select("feed_offset")
-            new = new.join(held, "feed_offset", "left_anti")
-        # Uncommitted until the commit row is written, so readers do not see these trips yet.
-        new.write.parquet(self._path("trips", merge_id))
-        new = self.spark.read.parquet(self._path("trips", merge_id))
-        links = linking.links_touching(new, old, keep=("feed_offset",))
-        links.select(
-            F.col("from_feed_offset").alias("from_offset"),
-            F.col("to_feed_offset").alias("to_offset"),
-            *LINK_COLUMNS,
-            linking.link_gap_seconds().alias("gap_seconds"),
-            linking.link_distance_m().alias("distance_m"),
-        ).write.parquet(self._path("links", merge_id))
-        self.spark.createDataFrame([(True,)], "committed boolean").write.parquet(self._path("commits", merge_id))
-        return merge_id
-
-
-_TRIP_TYPES = {
-    "pickup_time": "timestamp", "pickup_lat": "double", "pickup_lng": "double",
-    "dropoff_time": "timestamp", "dropoff_lat": "double", "dropoff_lng": "double",
-    "passengers": "int", "distance": "double",
-}
-_LINK_SCHEMA = ", ".join(
-    ["from_offset bigint", "to_offset bigint"]
-    + [f"from_{c} {t}" for c, t in _TRIP_TYPES.items()]
-    + [f"to_{c} {t}" for c, t in _TRIP_TYPES.items()]
-    + ["gap_seconds bigint", "distance_m double"]
-)
+        self.tables = CommittedTables(spark, root)
+
+    def _current_trips(self) -> DataFrame:
+        return self.tables.read("trips", _TRIPS).join(self.tables.read("retired", _RETIRED), list(_KEY), "left_anti")
+
+    def trips(self) -> DataFrame:
+        """The trips: feed_offset (NULL for base trips) and the eight trip columns."""
+        return self._current_trips().select("feed_offset", *TRIP_COLUMNS)
+
+    def links(self) -> DataFrame:
+        """The links: from_offset, to_offset, the 16 link columns, gap and distance."""
+        links, retired = self.tables.read("links", _LINKS), self.tables.read("retired", _RETIRED)
+        for end in ("from", "to"):
+            keys = [f"{end}_{c}" for c in _KEY]
+            links = links.join(retired.toDF(*keys), keys, "left_anti")
+        return links.select(F.col("from_feed_offset").alias("from_offset"), F.col("to_feed_offset").alias("to_offset"),
+                            *LINK_COLUMNS, "gap_seconds", "distance_m")
+
+    def merge(self, trips: DataFrame) -> None:
+        """Add or replace ``trips`` (feed_offset and the eight trip columns) and their links."""
+        attempt, held = new_attempt(), self._current_trips()
+        given = trips.select(F.col("feed_offset").cast("bigint").alias("feed_offset"), *TRIP_COLUMNS)
+        known = held.where(F.col("feed_offset").isNotNull()).select(
+            "feed_offset", F.col("revision").alias("_revision"), F.struct(*TRIP_COLUMNS).alias("_trip"))
+        changed = (given.where(F.col("feed_offset").isNotNull()).join(known, "feed_offset", "left")
+                   .where(F.col("_revision").isNull() | ~F.struct(*TRIP_COLUMNS).eqNullSafe(F.col("_trip"))))
+        added = changed.withColumn("revision", F.coalesce(F.col("_revision") + 1, F.lit(0).cast("bigint")))
+        # Base trips stay out of the join, where their missing keys would meet in one task.
+        base = given.where(F.col("feed_offset").isNull()).withColumn("revision", F.lit(None).cast("bigint"))
+        columns = _TRIPS.fieldNames()
+        new = self.tables.write(added.select(*columns).unionByName(base.select(*columns)), "trips", attempt)
+        retired = self.tables.write(new.where(F.col("revision") > 0)
+                                    .select("feed_offset", (F.col("revision") - 1).alias("revision")), "retired", attempt)
+        links = linking.links_touching(new, held.join(retired, list(_KEY), "left_anti"), keep=_KEY)
+        self.tables.write(linking.link_distances(links.withColumn("gap_seconds", linking.link_gap_seconds()))
+                          .select(*_LINKS.fieldNames()), "links", attempt)
+        self.tables.commit(attempt, attempt)
 
 
 def merge_counts(store: LinkStore) -> DataFrame:

@@ -18,10 +18,10 @@ from farelink.storage import run_dir
 from farelink.streaming import csv_files, feed
 
 
-def run_feed(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> str:
+def run_feed(spark: SparkSession, folder: str, max_files_per_trigger: int = 1, find_links: bool = True) -> str:
     """Stream the folder's trip feed through the feed job; return the job's output folder."""
     out = run_dir(spark, "trip_feed")
-    job = feed.FeedJob(out, boxes=read_table(spark, folder, "search_boxes"))
+    job = feed.FeedJob(out, boxes=read_table(spark, folder, "search_boxes"), find_links=find_links)
     source = feed.feed_stream(spark, table_path(folder, "trip_feed"), max_files_per_trigger)
     job.run(source, os.path.join(out, "_checkpoint")).awaitTermination()
     return out
@@ -29,17 +29,17 @@ def run_feed(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -
 
 def stream_trip_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Clean trips loaded from the feed, resends dropped, late and invalid records quarantined."""
-    return feed.loaded_trips(spark, run_feed(spark, folder))
+    return feed.loaded_trips(spark, run_feed(spark, folder, find_links=False))
 
 
 def stream_feed_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The first arrival of every distinct feed record."""
-    return feed.first_arrivals(spark, run_feed(spark, folder))
+    return feed.first_arrivals(spark, run_feed(spark, folder, find_links=False))
 
 
 def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Feed rows not loaded, with the reason."""
-    return feed.quarantine(spark, run_feed(spark, folder))
+    return feed.quarantine(spark, run_feed(spark, folder, find_links=False))
 
 
 def stream_link_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +59,7 @@ def stream_link_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_pickup_stand_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded pickups per search box in tumbling 15-minute windows of pickup time."""
-    return feed.stand_counts(spark, run_feed(spark, folder))
+    return feed.stand_counts(spark, run_feed(spark, folder, find_links=False))
 
 
 def feed_lateness_report(spark: SparkSession, folder: str) -> DataFrame:

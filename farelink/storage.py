@@ -16,6 +16,8 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -50,23 +52,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def write_once(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` at ``path`` unless a completed write is already there; return the table read back.
-
-    A completed write leaves ``_SUCCESS``; it is kept, as the same input
-    gives the same rows. A write that stopped halfway leaves only Spark's
-    hidden ``_temporary`` folder, which readers skip, so nothing is ever
-    removed to write again.
-    """
-    spark = df.sparkSession
-    if not path_exists(spark, os.path.join(path, "_SUCCESS")):
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (a folder this run owns) and return the table read back.
 
@@ -79,3 +64,58 @@ def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """No rows of ``schema``, as a constant that the optimizer can drop from a plan."""
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+    return spark.range(1).where(F.lit(False)).select(*columns)
+
+
+class CommittedTables:
+    """Tables under ``root`` that grow by whole commits.
+
+    An attempt writes its part of every table into folders of its own. One
+    commit row then shows all of them to readers at once. An attempt that
+    stops before that row, even while Spark publishes its files, stays
+    invisible, and its work is done again by a new attempt.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def _commits(self) -> DataFrame | None:
+        path = os.path.join(self.root, "commits")
+        if not path_exists(self.spark, path):
+            return None
+        return self.spark.read.schema("work string, attempt string").parquet(path)
+
+    def is_committed(self, work: str) -> bool:
+        """Whether the piece of work named ``work`` has been committed."""
+        commits = self._commits()
+        return commits is not None and not commits.where(F.col("work") == work).isEmpty()
+
+    def write(self, df: DataFrame, name: str, attempt: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+        """Write one attempt's part of table ``name`` and return it read back."""
+        return write_parquet(df, os.path.join(self.root, name, f"attempt={attempt}"), partition_by)
+
+    def commit(self, work: str, attempt: str) -> None:
+        """Show everything that ``attempt`` wrote. The row is one file, so it is there or not."""
+        row = self.spark.range(1).coalesce(1).select(F.lit(work).alias("work"), F.lit(attempt).alias("attempt"))
+        row.write.mode("append").parquet(os.path.join(self.root, "commits"))
+
+    def read(self, name: str, schema: T.StructType) -> DataFrame:
+        """The committed rows of table ``name``; none before the first commit."""
+        path, commits = os.path.join(self.root, name), self._commits()
+        if commits is None or not path_exists(self.spark, path):
+            return empty_table(self.spark, schema)
+        # Should two attempts at the same work both commit, one of them counts.
+        chosen = commits.groupBy("work").agg(F.min("attempt").alias("attempt")).select("attempt")
+        table = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("attempt", T.StringType())]))
+        return table.parquet(path).join(chosen, "attempt", "left_semi").select(*schema.fieldNames())
+
+
+def new_attempt() -> str:
+    """A name for one attempt at a piece of work."""
+    return uuid.uuid4().hex

@@ -7,9 +7,9 @@ more than once. Each micro-batch
 1. stores the lines that no earlier batch had, by ``file_id`` and ``line_no``;
 2. takes those whose header is known, and lines that waited for a header now
    here, and parses and classifies them as the batch CSV ingest does;
-3. writes the loaded rows and the quarantined lines into folders named after
-   the batch id, each written once, so a batch run again keeps what an earlier
-   attempt completed.
+3. writes the lines and their classes, and shows both by one commit. A batch
+   that stopped before its commit left nothing visible and runs again; one
+   that committed is skipped.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from farelink.storage import path_exists, write_once
-from farelink.schema import RAW_COLUMNS
+from farelink.storage import CommittedTables, new_attempt
+from farelink.schema import RAW_COLUMNS, RAW_FIELDS
 from farelink.sources.csv_lines import classified_lines
 
 LINE_SCHEMA = T.StructType([
@@ -31,6 +31,11 @@ LINE_SCHEMA = T.StructType([
     T.StructField("line", T.StringType(), True),
 ])
 
+_CLASSIFIED_SCHEMA = T.StructType(
+    list(LINE_SCHEMA.fields) + [T.StructField(name, dtype, True) for name, dtype in RAW_FIELDS]
+    + [T.StructField("kind", T.StringType(), True), T.StructField("reason", T.StringType(), True)]
+)
+
 
 def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
     """A streaming read of line files landing under ``path`` (a folder, glob or single file)."""
@@ -46,30 +51,20 @@ class CsvIngestJob:
     def __init__(self, out: str):
         self.out = out
 
-    def _path(self, name: str, batch_id: int | None = None) -> str:
-        base = os.path.join(self.out, name)
-        return base if batch_id is None else os.path.join(base, f"batch={batch_id}")
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch; safe to run again for the same ``batch_id``."""
-        spark = batch.sparkSession
+        tables, work, attempt = CommittedTables(batch.sparkSession, self.out), str(batch_id), new_attempt()
+        if tables.is_committed(work):
+            return
+        earlier = tables.read("lines", LINE_SCHEMA)
         new = batch.select("file_id", "line_no", "line").dropDuplicates(["file_id", "line_no"])
-        earlier = None
-        if path_exists(spark, self._path("lines")):
-            earlier = (spark.read.schema("file_id bigint, line_no bigint, line string, batch bigint").parquet(self._path("lines"))
-                       .where(F.col("batch") < batch_id).drop("batch"))
-            new = new.join(earlier, ["file_id", "line_no"], "left_anti")
-        new = write_once(new, self._path("lines", batch_id))
-        lines = self._readable(new, earlier)
-        stored = write_once(classified_lines(lines, keep_text=True), self._path("classified", batch_id),
-                            partition_by=("kind",))
-        write_once(stored.where(F.col("kind") == "loaded").select("file_id", "line_no", *RAW_COLUMNS),
-                   self._path("raw", batch_id))
-        write_once(stored.where(F.col("kind") == "quarantined").select("file_id", "line_no", "line", "reason"),
-                   self._path("quarantine", batch_id))
+        new = tables.write(new.join(earlier, ["file_id", "line_no"], "left_anti"), "lines", attempt)
+        classified = classified_lines(self._readable(new, earlier), keep_text=True)
+        tables.write(classified.select(*_CLASSIFIED_SCHEMA.fieldNames()), "classified", attempt, partition_by=("kind",))
+        tables.commit(work, attempt)
 
     @staticmethod
-    def _readable(new: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    def _readable(new: DataFrame, earlier: DataFrame) -> DataFrame:
         """The lines that this batch makes readable, with the header of each of their files.
 
         A file may arrive in parts and in any order. Lines wait for their
@@ -78,8 +73,6 @@ class CsvIngestJob:
         header = F.col("line_no") == 1
         opened = new.where(header).select("file_id")
         ready = new.join(opened, "file_id", "left_semi")
-        if earlier is None:
-            return ready
         known = earlier.where(header)
         later = new.join(known.select("file_id"), "file_id", "left_semi")
         return (ready.unionByName(earlier.join(opened, "file_id", "left_semi"))
@@ -92,11 +85,15 @@ class CsvIngestJob:
         return writer.start()
 
 
+def _classified(spark: SparkSession, out: str, kind: str) -> DataFrame:
+    return CommittedTables(spark, out).read("classified", _CLASSIFIED_SCHEMA).where(F.col("kind") == kind)
+
+
 def loaded_rows(spark: SparkSession, out: str) -> DataFrame:
     """The raw table: file_id, line_no and the 18 raw columns of every loaded line."""
-    return spark.read.parquet(os.path.join(out, "raw")).select("file_id", "line_no", *RAW_COLUMNS)
+    return _classified(spark, out, "loaded").select("file_id", "line_no", *RAW_COLUMNS)
 
 
 def quarantined(spark: SparkSession, out: str) -> DataFrame:
     """Quarantined lines: file_id, line_no, line and reason."""
-    return spark.read.parquet(os.path.join(out, "quarantine")).select("file_id", "line_no", "line", "reason")
+    return _classified(spark, out, "quarantined").select("file_id", "line_no", "line", "reason")

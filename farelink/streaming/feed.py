@@ -2,27 +2,25 @@
 load clean trips and link them as they arrive.
 
 The feed delivers trip records at least once: a record may be re-sent later
-under a new ``feed_offset`` with identical trip columns. Each micro-batch
+under a new ``feed_offset`` with identical trip columns. The arrival with
+the smallest offset counts, in whatever order the files land. Each micro-batch
 
-1. keeps, for every record, the arrival with the smallest offset in the
+1. finds, for every record, the arrival with the smallest offset in the
    batch (a grouped minimum over the 18 trip columns, NULL equal to NULL);
-2. drops records already seen in earlier batches, by a join against the
-   stored first arrivals; these are stored by UTC dropoff date and a
-   resend carries its original's dropoff, so only the dates present in
-   the batch are read;
+2. compares it with the arrival held from earlier batches. These are stored
+   by UTC dropoff date and a resend carries its original's dropoff, so only
+   the dates present in the batch are read. A larger offset is a resend; a
+   smaller one replaces the arrival held;
 3. marks the rest ``late`` (received more than ``late_after`` after the
    dropoff), ``invalid`` (fails a cleaning rule) or ``loaded``;
 4. links the newly loaded trips among themselves and with the trips loaded
-   before, in both directions, reading earlier trips only in the time
-   range the new ones can reach;
-5. writes its records, resends, links and partial aggregates into folders
-   named after the batch id.
-
-Every output of a batch is written once: a batch run again after a
-failure keeps what an earlier attempt completed and writes the rest, so
-it leaves exactly one copy, and the stream's checkpoint makes a restarted
-job resume after the last committed batch.
-Final results are read from the written folders.
+   before, in both directions;
+5. writes its arrivals, links and changes of the counts, less what replaced
+   arrivals had added, and shows them all by one commit.
+
+A batch that stopped before its commit left nothing visible and runs again;
+one that committed is skipped. So every batch counts once, and the stream's
+checkpoint makes a restarted job resume after the last committed batch.
 """
 
 from __future__ import annotations
@@ -46,8 +44,8 @@ from farelink.operators.linking import (
     same_location,
 )
 from farelink.operators.regions import duration_micros
-from farelink.operators.report import utc_date, utc_hour_start
-from farelink.storage import path_exists, write_once
+from farelink.operators.report import gap_stat_columns, utc_date, utc_hour_start
+from farelink.storage import CommittedTables, new_attempt
 from farelink.schema import RAW_COLUMNS, RAW_FIELDS, TRIP_COLUMNS, TRIP_SOURCE
 
 FEED_SCHEMA = T.StructType(
@@ -61,11 +59,27 @@ LATE_AFTER = timedelta(hours=24)
 # Most distinct dropoff dates in one batch for which stored records are read by date.
 MAX_DATE_FILTER = 1000
 
-_RECORD_SCHEMA = T.StructType(
+_ARRIVALS = T.StructType(
     list(FEED_SCHEMA.fields)
-    + [T.StructField("status", T.StringType(), True),
-       T.StructField("batch", T.LongType(), True), T.StructField("dropoff_date", T.DateType(), True)]
+    + [T.StructField("status", T.StringType(), True), T.StructField("replaces", T.LongType(), True),
+       T.StructField("dropoff_date", T.DateType(), True)]
 )
+_REPLACED = T.StructType([T.StructField("feed_offset", T.LongType(), True)])
+_LINKS = T.StructType([
+    T.StructField("from_offset", T.LongType(), True), T.StructField("to_offset", T.LongType(), True),
+    T.StructField("gap_seconds", T.LongType(), True), T.StructField("distance_m", T.DoubleType(), True),
+    T.StructField("to_pickup_time", T.TimestampType(), True), T.StructField("same_location", T.BooleanType(), True),
+])
+# Changes of the counts, summed by readers.
+_TRIP_COUNTS = T.StructType([T.StructField("trips", T.LongType(), True)])
+_LINK_COUNTS = T.StructType([
+    T.StructField("hour_start", T.TimestampType(), True), T.StructField("gap_seconds", T.LongType(), True),
+    T.StructField("same_location", T.BooleanType(), True), T.StructField("links", T.LongType(), True),
+])
+_STANDS = T.StructType([
+    T.StructField("box_id", T.LongType(), True), T.StructField("window_start", T.TimestampType(), True),
+    T.StructField("pickups", T.LongType(), True),
+])
 
 
 def _same_record(left: str, right: str) -> list[Column]:
@@ -122,88 +136,100 @@ def trip_shape(records: DataFrame) -> DataFrame:
     return records.select("feed_offset", *[F.col(TRIP_SOURCE[c]).alias(c) for c in TRIP_COLUMNS])
 
 
-def _folder(out: str, name: str, batch_id: int | None = None) -> str:
-    base = os.path.join(out, name)
-    return base if batch_id is None else os.path.join(base, f"batch={batch_id}")
+def _current_arrivals(tables: CommittedTables) -> DataFrame:
+    """Committed arrivals that are neither resends nor replaced by one with a smaller offset."""
+    return (tables.read("arrivals", _ARRIVALS).where(F.col("status") != "resend")
+            .join(tables.read("replaced", _REPLACED), "feed_offset", "left_anti"))
+
 
+def _current_links(tables: CommittedTables) -> DataFrame:
+    """Committed links without those of replaced arrivals."""
+    replaced = tables.read("replaced", _REPLACED)
+    return (tables.read("links", _LINKS)
+            .join(replaced.select(F.col("feed_offset").alias("from_offset")), "from_offset", "left_anti")
+            .join(replaced.select(F.col("feed_offset").alias("to_offset")), "to_offset", "left_anti")
+            .select(*_LINKS.fieldNames()))
 
 
-def _stored_records(spark: SparkSession, out: str, before_batch: int) -> DataFrame | None:
-    path = _folder(out, "records")
-    if not path_exists(spark, path):
-        return None
-    return spark.read.schema(_RECORD_SCHEMA).parquet(path).where(F.col("batch") < before_batch)
+def _links_of(links: DataFrame, trips: DataFrame) -> DataFrame:
+    """The ``links`` with an end among the feed offsets of ``trips``, each once."""
+    froms = trips.select(F.col("feed_offset").alias("from_offset"))
+    tos = trips.select(F.col("feed_offset").alias("to_offset"))
+    return (links.join(froms, "from_offset", "left_semi")
+            .unionByName(links.join(tos, "to_offset", "left_semi").join(froms, "from_offset", "left_anti")))
 
 
 class FeedJob:
     """Processes micro-batches of the trip feed into the tables under ``out``.
 
     ``boxes`` (optional) are the search boxes whose pickups are counted per
-    15-minute window of pickup time.
+    15-minute window of pickup time. With ``find_links`` false, trips are
+    loaded and counted but not linked.
     """
 
     def __init__(self, out: str, boxes: DataFrame | None = None,
                  duration: timedelta | int | float = DEFAULT_DURATION, distance_m: float = DEFAULT_DISTANCE_M,
-                 late_after: timedelta = LATE_AFTER):
+                 late_after: timedelta = LATE_AFTER, find_links: bool = True):
         self.out = out
         self.boxes = boxes
         self.duration = duration
-        self.window_us = duration_micros(duration)
         self.distance_m = distance_m
         self.late_after = late_after
-
-    def _write(self, df: DataFrame, name: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        return write_once(df, _folder(self.out, name, batch_id), partition_by)
+        self.find_links = find_links
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch; safe to run again for the same ``batch_id``."""
-        spark = batch.sparkSession
-        marked = mark_first_arrivals(batch.select(*FEED_SCHEMA.fieldNames())).persist()
-        try:
-            self._process(spark, marked, batch_id)
-        finally:
-            marked.unpersist()
-
-    def _process(self, spark: SparkSession, marked: DataFrame, batch_id: int) -> None:
-        firsts = marked.where(F.col("_first")).drop("_first").withColumn(
-            "dropoff_date", utc_date(F.col("tpep_dropoff_datetime")))
-        stored = _stored_records(spark, self.out, batch_id)
-        if stored is not None:
-            dates = [r[0] for r in firsts.select("dropoff_date").distinct().limit(MAX_DATE_FILTER + 1).collect()]
-            if len(dates) <= MAX_DATE_FILTER:
-                known = [d for d in dates if d is not None]
-                by_date = F.col("dropoff_date").isin(known) if known else F.lit(False)
-                if None in dates:
-                    by_date = by_date | F.col("dropoff_date").isNull()
-                stored = stored.where(by_date)
-            seen = stored.select(*RAW_COLUMNS).withColumn("_seen", F.lit(True))
-            firsts = (firsts.alias("n").join(seen.alias("s"), _same_record("n", "s"), "left")
-                      .select("n.*", F.coalesce(F.col("s._seen"), F.lit(False)).alias("_seen")))
-        else:
-            firsts = firsts.withColumn("_seen", F.lit(False))
+        tables, work, attempt = CommittedTables(batch.sparkSession, self.out), str(batch_id), new_attempt()
+        if tables.is_committed(work):
+            return
+        held = _current_arrivals(tables)
+        arrivals = tables.write(self._classify(batch.select(*FEED_SCHEMA.fieldNames()), held),
+                                "arrivals", attempt, partition_by=("dropoff_date",))
+        replaced = tables.write(arrivals.where(F.col("replaces").isNotNull())
+                                .select(F.col("replaces").alias("feed_offset")), "replaced", attempt)
+        loaded = F.col("status") == "loaded"
+        new_trips = trip_shape(arrivals.where(loaded))
+        held_trips = trip_shape(held.where(loaded))
+        out_of_order = not replaced.isEmpty()
+        trip_changes = new_trips.withColumn("change", F.lit(1))
+        if out_of_order:
+            dropped = held_trips.join(replaced, "feed_offset", "left_semi")
+            held_trips = held_trips.join(replaced, "feed_offset", "left_anti")
+            trip_changes = trip_changes.unionByName(dropped.withColumn("change", F.lit(-1)))
+        self._write_trip_counts(tables, attempt, trip_changes)
+        if self.find_links:
+            links = tables.write(self._new_links(new_trips, held_trips), "links", attempt)
+            link_changes = links.withColumn("change", F.lit(1))
+            if out_of_order:
+                link_changes = link_changes.unionByName(
+                    _links_of(_current_links(tables), replaced).withColumn("change", F.lit(-1)))
+            tables.write(link_changes.groupBy(utc_hour_start(F.col("to_pickup_time")).alias("hour_start"),
+                                              "gap_seconds", "same_location")
+                         .agg(F.sum("change").alias("links")), "link_counts", attempt)
+        tables.commit(work, attempt)
+
+    def _classify(self, batch: DataFrame, held: DataFrame) -> DataFrame:
+        """The arrivals of a batch that are not stored yet, with their status and the offset each replaces."""
+        marked = mark_first_arrivals(batch).withColumn("dropoff_date", utc_date(F.col("tpep_dropoff_datetime")))
+        dates = [r[0] for r in marked.select("dropoff_date").distinct().limit(MAX_DATE_FILTER + 1).collect()]
+        if len(dates) <= MAX_DATE_FILTER:
+            by_date = F.coalesce(F.col("dropoff_date").isin([d for d in dates if d is not None]), F.lit(False))
+            held = held.where(by_date | F.col("dropoff_date").isNull() if None in dates else by_date)
+        seen = held.select(F.col("feed_offset").alias("_held"), *RAW_COLUMNS)
+        compared = (marked.alias("n").join(seen.alias("s"), _same_record("n", "s"), "left").select("n.*", "s._held")
+                    .where(F.col("_held").isNull() | (F.col("feed_offset") != F.col("_held"))))
         status = (
-            F.when(F.col("_seen"), F.lit("resend"))
+            F.when(~F.col("_first") | F.coalesce(F.col("feed_offset") > F.col("_held"), F.lit(False)), F.lit("resend"))
             .when(late_condition(self.late_after), F.lit("late"))
             .when(~clean_condition(), F.lit("invalid"))
             .otherwise(F.lit("loaded"))
         )
-        classified = firsts.withColumn("status", status).drop("_seen")
-
-        records = self._write(classified.where(F.col("status") != "resend")
-                              .select(*FEED_SCHEMA.fieldNames(), "status", "dropoff_date"),
-                              "records", batch_id, partition_by=("dropoff_date",))
-        resends = marked.where(~F.col("_first")).select("feed_offset", "received_at").unionByName(
-            classified.where(F.col("status") == "resend").select("feed_offset", "received_at"))
-        self._write(resends, "resends", batch_id)
-
-        new_trips = trip_shape(records.where(F.col("status") == "loaded"))
-        links = self._write(self._new_links(spark, new_trips, batch_id), "links", batch_id)
-        self._write_aggregates(new_trips, links, batch_id)
-
-    def _new_links(self, spark: SparkSession, new_trips: DataFrame, batch_id: int) -> DataFrame:
-        stored = _stored_records(spark, self.out, batch_id)
-        old = None if stored is None else trip_shape(stored.where(F.col("status") == "loaded"))
-        links = links_touching(new_trips, old, self.duration, self.distance_m, keep=("feed_offset",))
+        return (compared.withColumn("status", status)
+                .withColumn("replaces", F.when(F.col("status") != "resend", F.col("_held")))
+                .select(*_ARRIVALS.fieldNames()))
+
+    def _new_links(self, new_trips: DataFrame, held_trips: DataFrame) -> DataFrame:
+        links = links_touching(new_trips, held_trips, self.duration, self.distance_m, keep=("feed_offset",))
         return links.select(
             F.col("from_feed_offset").alias("from_offset"),
             F.col("to_feed_offset").alias("to_offset"),
@@ -213,35 +239,17 @@ class FeedJob:
             same_location(links).alias("same_location"),
         )
 
-    def _write_aggregates(self, new_trips: DataFrame, links: DataFrame, batch_id: int) -> None:
-        same_gap = F.when(F.col("same_location"), F.col("gap_seconds"))
-        hourly = links.groupBy(utc_hour_start(F.col("to_pickup_time")).alias("hour_start")).agg(
-            F.count(F.lit(1)).alias("links"),
-            F.count_if(F.col("same_location")).alias("same_location_links"),
-            F.sum("gap_seconds").alias("gap_sum_seconds"),
-        )
-        self._write(hourly, "hourly", batch_id)
-        link_part = links.agg(
-            F.count(F.lit(1)).alias("links"),
-            F.count_if(F.col("same_location")).alias("same_location_links"),
-            F.count(same_gap).alias("gap_count"),
-            F.sum(same_gap).alias("gap_sum"),
-            F.sum(same_gap * same_gap).alias("gap_sum_squares"),
-            F.max(same_gap).alias("gap_max"),
-            F.min(same_gap).alias("gap_min"),
-        )
-        trip_part = new_trips.agg(F.count(F.lit(1)).alias("trips"))
-        self._write(trip_part.crossJoin(link_part), "summary", batch_id)
-        if self.boxes is not None:
-            window_us = 15 * 60 * 1_000_000
-            start = F.timestamp_micros(F.floor(F.unix_micros(F.col("pickup_time")) / F.lit(window_us))
-                                       * F.lit(window_us))
-            inside = point_in_boxes(new_trips.select("pickup_time", "pickup_lat", "pickup_lng"),
-                                    self.boxes.select("box_id", "lower_lat", "lower_lng", "upper_lat", "upper_lng"),
-                                    "pickup_lat", "pickup_lng")
-            stands = inside.groupBy(F.col("box_id").cast("bigint").alias("box_id"),
-                                    start.alias("window_start")).agg(F.count(F.lit(1)).alias("pickups"))
-            self._write(stands, "stands", batch_id)
+    def _write_trip_counts(self, tables: CommittedTables, attempt: str, changes: DataFrame) -> None:
+        tables.write(changes.agg(F.sum("change").alias("trips")), "trip_counts", attempt)
+        if self.boxes is None:
+            return
+        window_us = F.lit(15 * 60 * 1_000_000)
+        start = F.timestamp_micros(F.floor(F.unix_micros(F.col("pickup_time")) / window_us) * window_us)
+        inside = point_in_boxes(changes.select("pickup_time", "pickup_lat", "pickup_lng", "change"),
+                                self.boxes.select("box_id", "lower_lat", "lower_lng", "upper_lat", "upper_lng"),
+                                "pickup_lat", "pickup_lng")
+        tables.write(inside.groupBy(F.col("box_id").cast("bigint").alias("box_id"), start.alias("window_start"))
+                     .agg(F.sum("change").alias("pickups")), "stands", attempt)
 
     def run(self, source: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         """Start the stream from ``source``; with ``available_now`` it stops when the input is consumed."""
@@ -250,65 +258,56 @@ class FeedJob:
         return writer.start()
 
 
-def _read(spark: SparkSession, out: str, name: str, schema: str) -> DataFrame:
-    path = _folder(out, name)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
-
-
 def loaded_trips(spark: SparkSession, out: str) -> DataFrame:
     """The clean trip table the feed loaded: feed_offset and the eight trip columns."""
-    records = spark.read.schema(_RECORD_SCHEMA).parquet(_folder(out, "records"))
-    return trip_shape(records.where(F.col("status") == "loaded"))
+    return trip_shape(_current_arrivals(CommittedTables(spark, out)).where(F.col("status") == "loaded"))
 
 
 def first_arrivals(spark: SparkSession, out: str) -> DataFrame:
     """One row per distinct record: its first arrival, all feed columns."""
-    records = spark.read.schema(_RECORD_SCHEMA).parquet(_folder(out, "records"))
-    return records.select(*FEED_SCHEMA.fieldNames())
+    return _current_arrivals(CommittedTables(spark, out)).select(*FEED_SCHEMA.fieldNames())
 
 
 def quarantine(spark: SparkSession, out: str) -> DataFrame:
     """Feed rows not loaded: feed_offset and reason (resend, late or invalid)."""
-    records = spark.read.schema(_RECORD_SCHEMA).parquet(_folder(out, "records"))
-    rejected = records.where(F.col("status") != "loaded").select("feed_offset", F.col("status").alias("reason"))
-    resends = _read(spark, out, "resends", "feed_offset bigint, received_at timestamp")
-    return rejected.unionByName(resends.select("feed_offset", F.lit("resend").alias("reason")))
+    tables = CommittedTables(spark, out)
+    rejected = _current_arrivals(tables).where(F.col("status") != "loaded").select("feed_offset", "status")
+    resends = tables.read("arrivals", _ARRIVALS).where(F.col("status") == "resend").select("feed_offset")
+    # A file that lands again lists its resends again.
+    resends = resends.unionByName(tables.read("replaced", _REPLACED)).distinct()
+    return (rejected.withColumnRenamed("status", "reason")
+            .unionByName(resends.select("feed_offset", F.lit("resend").alias("reason"))))
 
 
 def feed_links(spark: SparkSession, out: str) -> DataFrame:
     """Links among loaded feed trips: from_offset, to_offset, gap_seconds, distance_m."""
-    return spark.read.parquet(_folder(out, "links")).select("from_offset", "to_offset", "gap_seconds", "distance_m")
+    return _current_links(CommittedTables(spark, out)).select("from_offset", "to_offset", "gap_seconds", "distance_m")
 
 
 def hourly_link_counts(spark: SparkSession, out: str) -> DataFrame:
     """Per UTC hour of follow-on pickup: links, same-location links, summed gap seconds."""
-    return spark.read.parquet(_folder(out, "hourly")).groupBy("hour_start").agg(
-        F.sum("links").cast("bigint").alias("links"),
-        F.sum("same_location_links").cast("bigint").alias("same_location_links"),
-        F.sum("gap_sum_seconds").cast("bigint").alias("gap_sum_seconds"),
-    )
+    return CommittedTables(spark, out).read("link_counts", _LINK_COUNTS).groupBy("hour_start").agg(
+        F.sum("links").alias("links"),
+        F.sum(F.when(F.col("same_location"), F.col("links")).otherwise(0)).alias("same_location_links"),
+        F.sum(F.col("links") * F.col("gap_seconds")).alias("gap_sum_seconds"),
+    ).where(F.col("links") > 0)
 
 
 def link_summary(spark: SparkSession, out: str) -> DataFrame:
-    """The flagship summary, combined from the per-batch partial sums."""
-    parts = spark.read.parquet(_folder(out, "summary"))
-    n = F.sum("gap_count")
-    mean = F.sum("gap_sum") / n
-    return parts.agg(
-        F.coalesce(F.sum("trips"), F.lit(0)).cast("bigint").alias("trips"),
-        F.coalesce(F.sum("links"), F.lit(0)).cast("bigint").alias("links"),
-        F.coalesce(F.sum("same_location_links"), F.lit(0)).cast("bigint").alias("same_location_links"),
-        F.coalesce(n, F.lit(0)).cast("bigint").alias("gap_count"),
-        F.when(n > 0, mean).alias("gap_mean"),
-        F.when(n > 0, F.sqrt(F.greatest(F.sum("gap_sum_squares") / n - mean * mean, F.lit(0.0)))).alias("gap_stddev"),
-        F.max("gap_max").cast("bigint").alias("gap_max"),
-        F.min("gap_min").cast("bigint").alias("gap_min"),
-    )
+    """The flagship summary, combined from the counts of every batch."""
+    tables = CommittedTables(spark, out)
+    trips = tables.read("trip_counts", _TRIP_COUNTS).agg(F.coalesce(F.sum("trips"), F.lit(0)).alias("trips"))
+    gaps = (tables.read("link_counts", _LINK_COUNTS).groupBy("gap_seconds", "same_location")
+            .agg(F.sum("links").alias("links")).where(F.col("links") > 0))
+    pairs, same = F.col("links"), F.col("same_location")
+    return trips.crossJoin(gaps.agg(
+        F.coalesce(F.sum(pairs), F.lit(0)).alias("links"),
+        F.coalesce(F.sum(F.when(same, pairs)), F.lit(0)).alias("same_location_links"),
+        *gap_stat_columns(F.when(same, F.col("gap_seconds")), pairs),
+    ))
 
 
 def stand_counts(spark: SparkSession, out: str) -> DataFrame:
     """Loaded pickups per search box and 15-minute window of pickup time."""
-    return _read(spark, out, "stands", "box_id bigint, window_start timestamp, pickups bigint").groupBy(
-        "box_id", "window_start").agg(F.sum("pickups").cast("bigint").alias("pickups"))
+    counts = CommittedTables(spark, out).read("stands", _STANDS).groupBy("box_id", "window_start")
+    return counts.agg(F.sum("pickups").alias("pickups")).where(F.col("pickups") > 0)

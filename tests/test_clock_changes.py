@@ -9,7 +9,7 @@ import pytest
 
 from farelink.operators import linking
 from farelink.schema import TRIP_SCHEMA
-from farelink.storage import write_once, write_parquet
+from farelink.storage import write_parquet
 
 ZONE = "America/New_York"
 # New York clocks went forward at 07:00 UTC and back at 06:00 UTC.
@@ -53,6 +53,5 @@ def test_new_trips_find_old_ones(new_york, change):
 
 def test_writes_of_no_rows_are_read_back(spark, tmp_path):
     empty = spark.createDataFrame([], "day string, n int")
-    for name, write in (("a", write_once), ("b", write_parquet)):
-        back = write(empty, str(tmp_path / name), ("day",))
-        assert back.count() == 0 and set(back.columns) == {"day", "n"}
+    back = write_parquet(empty, str(tmp_path / "a"), ("day",))
+    assert back.count() == 0 and set(back.columns) == {"day", "n"}

@@ -34,47 +34,65 @@ def _land(table, folder, parts, which):
         pq.write_table(piece, os.path.join(folder, f"feed-{k:03d}.parquet"))
 
 
-def test_stream_with_restart_equals_batch(spark, feed_table, feed_path, tmp_path):
-    landing = tmp_path / "landing"
-    landing.mkdir()
-    out = str(tmp_path / "out")
-    checkpoint = str(tmp_path / "checkpoint")
-    job = feed.FeedJob(out)
-
-    _land(feed_table, str(landing), 4, [0, 1])
-    job.run(feed.feed_stream(spark, str(landing)), checkpoint).awaitTermination()
-    first_rows = feed.loaded_trips(spark, out).count()
-    assert first_rows > 0
-
-    # Restart: the same checkpoint resumes after the committed batches.
-    _land(feed_table, str(landing), 4, [2, 3])
-    feed.FeedJob(out).run(feed.feed_stream(spark, str(landing)), checkpoint).awaitTermination()
-    assert len(os.listdir(os.path.join(out, "records"))) == 4
-
-    whole = spark.read.parquet(feed_path)
+def _check_against_batch(spark, out, whole):
+    """Everything the stream wrote equals the batch definition over the whole feed."""
     classified = feed.classify_feed(whole)
     want_status = bag(classified.select("feed_offset", "status").collect())
-    got_loaded = feed.loaded_trips(spark, out)
-    got_rejected = feed.quarantine(spark, out)
-    got_status = bag(got_loaded.select("feed_offset", F.lit("loaded")).collect()
-                     + got_rejected.collect())
+    got_status = bag(feed.loaded_trips(spark, out).select("feed_offset", F.lit("loaded")).collect()
+                     + feed.quarantine(spark, out).collect())
     assert got_status == want_status
     assert sum(1 for _, s in want_status if s == "resend") > 0
 
-    loaded = classified.where("status = 'loaded'").select(
-        "feed_offset", *[F.col(c).alias(t) for t, c in zip(
-            ["pickup_time", "pickup_lat", "pickup_lng", "dropoff_time", "dropoff_lat", "dropoff_lng",
-             "passengers", "distance"],
-            ["tpep_pickup_datetime", "pickup_latitude", "pickup_longitude", "tpep_dropoff_datetime",
-             "dropoff_latitude", "dropoff_longitude", "passenger_count", "trip_distance"])])
-    batch_links = linking.link_trips(loaded, keep=("feed_offset",))
-    want_links = bag(batch_links.select("from_feed_offset", "to_feed_offset", linking.link_gap_seconds()).collect())
+    loaded = feed.trip_shape(classified.where("status = 'loaded'"))
+    links = linking.link_trips(loaded, keep=("feed_offset",))
+    want_links = bag(links.select("from_feed_offset", "to_feed_offset", linking.link_gap_seconds()).collect())
     got_links = bag(feed.feed_links(spark, out).select("from_offset", "to_offset", "gap_seconds").collect())
     assert got_links == want_links
+    assert bag(feed.link_summary(spark, out).collect()) == bag(report.link_summary(loaded, links).collect())
+    hours = links.groupBy(report.utc_hour_start(F.col("to_pickup_time"))).agg(
+        F.count("*"), F.count_if(linking.same_location(links)), F.sum(linking.link_gap_seconds()))
+    assert bag(feed.hourly_link_counts(spark, out).collect()) == bag(hours.collect())
+
+
+@pytest.mark.parametrize("order", [[0, 1, 2, 3], [3, 2, 1, 0]])
+def test_stream_with_restart_equals_batch(spark, feed_table, feed_path, tmp_path, order):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    # Each run resumes after the committed batches of the one before.
+    for part in order:
+        _land(feed_table, str(landing), 4, [part])
+        feed.FeedJob(out).run(feed.feed_stream(spark, str(landing)), checkpoint).awaitTermination()
+    _check_against_batch(spark, out, spark.read.parquet(feed_path))
 
-    want_summary = report.link_summary(loaded, batch_links).collect()
-    got_summary = feed.link_summary(spark, out).collect()
-    assert bag(got_summary) == bag(want_summary)
+
+def test_a_batch_stopped_before_its_commit_runs_again(spark, feed_path, tmp_path, monkeypatch):
+    out = str(tmp_path / "out")
+    whole = spark.read.parquet(feed_path)
+    job = feed.FeedJob(out)
+    job.process(whole.where("feed_offset % 2 = 0"), 0)
+    before = feed.loaded_trips(spark, out).count()
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(feed.CommittedTables, "commit", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            job.process(whole.where("feed_offset % 2 = 1"), 1)
+    assert feed.loaded_trips(spark, out).count() == before
+    job.process(whole.where("feed_offset % 2 = 1"), 1)
+    _check_against_batch(spark, out, whole)
+
+
+def test_a_batch_of_resends_and_a_file_landing_again_add_nothing(spark, feed_path, tmp_path):
+    out = str(tmp_path / "out")
+    whole = spark.read.parquet(feed_path)
+    job = feed.FeedJob(out)
+    job.process(whole, 0)
+    job.process(feed.classify_feed(whole).where("status = 'resend'"), 1)
+    job.process(whole, 2)
+    _check_against_batch(spark, out, whole)
 
 
 def test_rerunning_a_batch_leaves_one_copy(spark, feed_path, tmp_path):
