@@ -11,6 +11,7 @@ executor never forces the link join to run again.
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from farelink.operators.report import utc_date
 from farelink.plans.trip_reports import clean_trip_table
 from farelink.schema import RAW_COLUMNS, TRIP_COLUMNS
 from farelink.sources import csv_lines
+from farelink.sources.csv_reader import read_trip_csv
 from farelink.sources.tables import read_table
 from farelink.storage import run_dir, write_parquet
 
@@ -53,8 +55,8 @@ def export_trips_by_date(trips: DataFrame, target: str) -> DataFrame:
     (dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("pickup_date").parquet(target))
     dates = dated.select("pickup_date").distinct()
-    stored = trips.sparkSession.read.schema(trips.schema).parquet(target)
-    stored = stored.withColumn("pickup_date", F.col("pickup_date").cast("date"))
+    # A partitioned write of no rows leaves no folder to infer the date column from.
+    stored = trips.sparkSession.read.schema(dated.schema).parquet(target)
     return stored.join(dates, "pickup_date", "left_semi").select("pickup_date", *TRIP_COLUMNS)
 
 
@@ -64,17 +66,28 @@ def export_trip_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trip_link_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole batch job: CSV files to clean trips, links and the three reports.
+    """The whole batch job over CSV files held as lines; malformed lines are dropped. Returns the summary."""
+    return write_link_report(csv_lines.loaded_lines(read_table(spark, folder, "trip_csv_lines")))
 
-    Parses the CSV lines (malformed lines are dropped), cleans the rows,
-    writes the trips and their links once, then writes the one-row
-    summary, the first 200 same-location links and the gap and distance of
-    the first 100 links, all in link order. Returns the summary.
+
+def csv_link_report(spark: SparkSession, paths: str | list[str],
+                    duration: timedelta | int | float = linking.DEFAULT_DURATION,
+                    distance_m: float = linking.DEFAULT_DISTANCE_M) -> DataFrame:
+    """The whole batch job over headered trip CSV files at ``paths``, for a chosen window and distance."""
+    return write_link_report(read_trip_csv(spark, paths), duration, distance_m)
+
+
+def write_link_report(raw: DataFrame, duration: timedelta | int | float = linking.DEFAULT_DURATION,
+                      distance_m: float = linking.DEFAULT_DISTANCE_M) -> DataFrame:
+    """Raw trip records to clean trips, links and three reports, each written once.
+
+    The reports are the one-row summary, which is returned, the first 200
+    same-location links, and the gap and distance of the first 100 links,
+    both in link order.
     """
-    out = run_dir(spark, "trip_link_report")
-    raw = csv_lines.loaded_lines(read_table(spark, folder, "trip_csv_lines")).select(*RAW_COLUMNS)
-    trips = write_parquet(trip_ops.trip_table(raw), os.path.join(out, "trips"))
-    links = write_parquet(linking.link_trips(trips), os.path.join(out, "links"))
+    out = run_dir(raw.sparkSession, "trip_link_report")
+    trips = write_parquet(trip_ops.trip_table(raw.select(*RAW_COLUMNS)), os.path.join(out, "trips"))
+    links = write_parquet(linking.link_trips(trips, duration, distance_m), os.path.join(out, "links"))
     write_parquet(report.first_same_location_links(links, 200), os.path.join(out, "first_same_location_links"))
     write_parquet(report.first_link_diffs(links, 100), os.path.join(out, "first_link_diffs"))
     return write_parquet(report.link_summary(trips, links), os.path.join(out, "summary"))

@@ -9,7 +9,8 @@ import uuid
 from pyspark.sql import functions as F
 
 from farelink.operators import linking
-from farelink.plans import jobs
+from farelink.plans import chain_reports, csv_reports, jobs, link_reports, model_reports, stream_reports
+from farelink.schema import RAW_COLUMNS
 from farelink.storage import shared_dir
 from helpers import trip, trips_df
 
@@ -47,3 +48,30 @@ def test_link_table_has_gap_and_distance(spark):
     rows = [trip(0, 0.5, 0.5, 100, 40.75, -73.99), trip(130, 40.75, -73.99, 200, 1.0, 1.0)]
     table = linking.link_table(linking.link_trips(trips_df(spark, rows))).collect()
     assert [(r.gap_seconds, r.distance_m) for r in table] == [(30, 0.0)]
+
+
+def test_csv_files_are_reported_with_a_chosen_tolerance(spark, tmp_path):
+    # Made-up records: the second trip starts 90 s after, and about 33 m north of, the end of the first.
+    def line(pickup, lat, dropoff, end):
+        return f"1,2015-01-01 {pickup},2015-01-01 {dropoff},1,1.5,-73.99,{lat},1,N,-73.99,{end},1,5,0,0.5,0,0,5.5"
+
+    head = ",".join(RAW_COLUMNS)
+    (tmp_path / "a.csv").write_text(f"{head}\n{line('10:00:00', 40.7, '10:10:00', 40.75)}\n")
+    (tmp_path / "b.csv").write_text(f"{head}\n{line('10:11:30', 40.7503, '10:20:00', 40.8)}\n{line('x', 0, 'y', 0)}\n")
+    paths = [str(tmp_path / n) for n in ("a.csv", "b.csv")]
+    found = [jobs.csv_link_report(spark, paths, *tolerance).first() for tolerance in ((), (120, 20.0), (120, 50.0))]
+    assert [(r.trips, r.links) for r in found] == [(2, 0), (2, 0), (2, 1)]
+
+
+def test_jobs_take_empty_tables(spark, small_dir, tmp_path):
+    for name in ("taxi_trips", "trip_csv_lines", "trip_feed", "search_boxes", "time_ranges", "link_tolerances"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    folder = str(tmp_path)
+    assert jobs.trip_link_report(spark, folder).first().links == 0
+    assert link_reports.summary(spark, folder).first().gap_count == 0
+    for job in (jobs.build_link_table, jobs.export_trip_folder, csv_reports.ingest_csv, stream_reports.stream_link_feed,
+                stream_reports.stream_csv_ingest, stream_reports.stream_quarantine, model_reports.followon_pickup_model,
+                model_reports.dropoff_hotspot_clusters, link_reports.per_tolerance_summary, link_reports.per_box_counts,
+                link_reports.degree_histogram, chain_reports.trip_chains, chain_reports.vehicle_shifts,
+                chain_reports.chain_length_histogram):
+        assert job(spark, folder).count() == 0, job.__name__
