@@ -83,8 +83,8 @@ def longest_path_depths(nodes: DataFrame, edges: DataFrame, work_dir: str) -> Da
     linked = arcs.select(F.col("u").alias("node")).unionByName(arcs.select(F.col("v").alias("node"))).distinct()
     depth = _persist(linked.select("node", F.lit(1).cast("bigint").alias("depth")), work_dir, "depth-0")
     changed = depth
-    # No path has more arcs than there are nodes, so a further round means a cycle.
-    for k in range(1, linked.count() + 1):
+    # No path has more arcs than there are nodes, so a further round means a cycle. Without arcs one round finds nothing.
+    for k in range(1, max(linked.count(), 1) + 1):
         pushed = (arcs.join(changed.select(F.col("node").alias("u"), "depth"), "u")
                   .groupBy(F.col("v").alias("node")).agg((F.max("depth") + 1).alias("offer")))
         improved = _persist(
