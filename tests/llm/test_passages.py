@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
+from farelink.llm import passages
 from farelink.llm.passages import drop_repeated_passages
 
 
@@ -38,3 +41,26 @@ def test_passages_of_earlier_documents_go(spark):
     assert found.pop(None)[1:] == (0, 0, rows[0][1].encode())
     assert found == plain(rows, 50)
     assert drop_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_a_passage_in_most_documents_is_compared_in_parts(spark):
+    """Made-up texts: one passage between different surroundings, so that nearly every document has runs of its own under its keys."""
+    draw = random.Random(4)
+    letters = lambda n: "".join(draw.choice("abcdefgh ") for _ in range(n))
+    passage = letters(200)
+    rows = [(i, letters(draw.randint(0, 70)) + passage[draw.choice([0, 0, 3]):] + letters(draw.randint(0, 70))) for i in range(600)]
+    rows += [(i, "z" * (i - 500)) for i in range(600, 640)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in drop_repeated_passages(docs, part_bytes=2000).collect()}
+    assert found == plain(rows, 50)
+
+
+def test_runs_of_one_key_are_held_up_to_a_bound():
+    """However many runs a key has, no more than two parts and a run of text are compared at once, and none is left out."""
+    keys = [1] * 3 + [2] * 5000 + [3] * 2
+    runs = pa.RecordBatch.from_pydict({"key": pa.array(keys), "part": pa.array([0] * len(keys), pa.int32()), "doc_id": pa.array(range(len(keys))),
+                                       "start": pa.array([0] * len(keys), pa.int32()), "text": pa.array([b"x" * 80] * len(keys))})
+    parts = list(passages._parts([runs.slice(a, 700) for a in range(0, len(keys), 700)], 10_000))
+    assert max(sum(map(len, table["text"].to_pylist())) for table, _ in parts) <= 20_080
+    assert [x for table, _ in parts for x in table["doc_id"].to_pylist()] == list(range(len(keys)))
+    assert [x for _, whole in parts for x in whole.tolist()] == [k != 2 for k in keys]
