@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 32
+SAMPLES = 40
 # Low bits of a minimum hold its sample, the high bits ln a.
 _SAMPLE_BITS = 24
 

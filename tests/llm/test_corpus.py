@@ -47,6 +47,8 @@ def test_fingerprints_agree_as_often_as_texts_are_alike(spark, tables):
         x, y = Counter(a.split()), Counter(b.split())
         errors.append(found[k].near - sum((x & y).values()) / sum((x | y).values()))
     assert abs(np.mean(errors)) < 0.02 and np.std(errors) < 0.12
+    # The standard error of a share is largest at one half.
+    assert 0.5 / len(found[902].a) ** 0.5 < 0.08
 
 
 def plain_targets(sizes: dict) -> dict:
