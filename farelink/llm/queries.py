@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelink.llm import byte_bpe, fingerprints, line_dedup, mixing, near_duplicates, near_vectors, packing, passages, token_counts, toxicity
+from farelink.llm import boilerplate, byte_bpe, fingerprints, infilling, line_dedup, mixing, near_duplicates, near_vectors, packing, passages, token_counts, toxicity, vector_codes
 from farelink.operators.ordering import with_global_rank
 from farelink.sources.tables import read_table
 from farelink.storage import run_dir, write_parquet
@@ -104,3 +104,25 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     """How many bytes each document loses to passages of earlier documents, and a digest of what it keeps."""
     kept = passages.drop_repeated_passages(_documents(spark, folder).select("doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes of 8 bytes for every embedding, with what they lose for the vector and for its label."""
+    codes, books = vector_codes.compress_vectors(read_table(spark, folder, "embeddings"))
+    digits = F.concat_ws("", F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))))
+    return vector_codes.with_label_error(codes).select(
+        "vec_id", digits.alias("code"), "error", "label_error", F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"))
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut for infilling, with digests of the result and of the text restored from it."""
+    return infilling.infill_digests(_documents(spark, folder)).select(
+        "doc_id", F.col("n_chars").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
+
+
+def rated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Word and line counts of every document, and whether enough of its lines are content."""
+    docs = _documents(spark, folder)
+    labels = read_table(spark, folder, "labels").where(~_held_out("doc_id")).select("doc_id", F.col("quality").alias("label"))
+    rated = boilerplate.rate(docs.select("doc_id", "text"), boilerplate.train(docs, labels))
+    return rated.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "content_share")

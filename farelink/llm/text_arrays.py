@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,12 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _rng = np.random.default_rng(20)
 _BYTE_CODES = _rng.integers(1, 2**63, 256, dtype=np.uint64)
-_LOWER_CODES = _BYTE_CODES.copy()
-_LOWER_CODES[65:91] = _BYTE_CODES[97:123]
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+# Masks of the first 0 to 8 bytes of a little-endian number.
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+# Words of more bytes are hashed one at a time.
+_LONG_WORD = 256
 # An odd base and its inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -116,8 +121,20 @@ class RunningHash:
 
 
 def hash_words(data: np.ndarray, words: Words, lower: bool = True) -> np.ndarray:
-    """A 64-bit hash of every word."""
-    return RunningHash(data, _LOWER_CODES if lower else _BYTE_CODES).between(words.starts, words.ends)
+    """A 64-bit hash of every word, which takes in eight bytes at a time."""
+    padded = np.zeros(len(data) + 8, np.uint8)
+    padded[:-8] = _LOWER[data] if lower else data
+    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    left = words.ends - words.starts
+    total = mix(left.astype(np.uint64))
+    for i in np.flatnonzero(left > _LONG_WORD):
+        total[i] = int.from_bytes(blake2b(padded[words.starts[i]:words.ends[i]], digest_size=8).digest(), "little")
+    live, at = np.flatnonzero(left <= _LONG_WORD), 0
+    while len(live):
+        total[live] = mix(total[live] ^ eights[words.starts[live] + at] & _FIRST_BYTES[np.minimum(left[live] - at, 8)])
+        at += 8
+        live = live[left[live] > at]
+    return total
 
 
 def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
