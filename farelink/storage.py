@@ -28,16 +28,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
     Raises when a cluster session names none; a local session without the
-    setting gets a new scratch folder, recorded in the setting for reuse.
+    setting gets a new scratch folder, kept by its Spark context for reuse.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    folder = tempfile.mkdtemp(prefix="farelink-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="farelink-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
