@@ -41,13 +41,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelink.functions.geo import delta_degrees, great_circle_m
 from farelink.functions.timegap import gap_interval, gap_seconds
 from farelink.operators.regions import duration_micros
-from farelink.schema import EARTH_RADIUS_M, FROM_COLUMNS, TO_COLUMNS, TRIP_COLUMNS
+from farelink.schema import EARTH_RADIUS_M, FROM_COLUMNS, LINK_COLUMNS, TO_COLUMNS, TRIP_COLUMNS
 
 DEFAULT_DURATION = timedelta(seconds=60)
 DEFAULT_DISTANCE_M = 20.0
@@ -55,6 +55,17 @@ DEFAULT_DISTANCE_M = 20.0
 DROPOFF_EVENT = ("dropoff_time", "dropoff_lat", "dropoff_lng")
 PICKUP_EVENT = ("pickup_time", "pickup_lat", "pickup_lng")
 
+# The columns of a setting of window and distance.
+SETTING = ("window_seconds", "distance_m")
+
+# No two times, and no two coordinates, are further apart; wider settings are the same and would overflow.
+MAX_WINDOW_SECONDS, MAX_DELTA = 400_000_000_000, 400.0
+
+_HOUR = 3_600_000_000
+
+# Most distinct hours by which earlier trips are looked up one by one.
+MAX_HOURS = 1000
+
 # Columns naming a space-time cell.
 CELL = ("_t", "_y", "_x")
 
@@ -129,12 +140,72 @@ def link_events_by_setting(trips: DataFrame, settings: DataFrame) -> DataFrame:
     Each setting has cells of its own size, so it costs what its own links
     cost. The settings' two columns come first.
     """
-    chosen = ("window_seconds", "distance_m")
     froms, tos = _events(trips)
-    settings = settings.select(*chosen)
-    pairs = _join_windows(froms.crossJoin(settings), tos.crossJoin(settings), F.col("window_seconds") * 1_000_000,
-                          F.degrees(F.col("distance_m") / EARTH_RADIUS_M), by=chosen)
-    return _event_pairs(pairs, chosen)
+    settings = settings.select(*SETTING)
+    return _event_pairs(_join_settings(froms.crossJoin(settings), tos.crossJoin(settings)), SETTING)
+
+
+def first_links_by_setting(trips: DataFrame, events: DataFrame, order: list[Column], n: int,
+                           at_one_point: bool = False) -> DataFrame:
+    """The first ``n`` links of every setting in ``order``, which begins with the pickup time, with ranks 1..n.
+
+    With ``at_one_point`` only same-location links count.
+
+    ``events`` are link events of ``trips`` by setting. The first n of them
+    hold the first n links, so only trips up to the last of their pickups are
+    paired. Columns: the setting, ``rank`` and the link columns.
+    """
+    def leading(rows: DataFrame, by: list[Column]) -> DataFrame:
+        return rows.withColumn("rank", F.row_number().over(Window.partitionBy(*SETTING).orderBy(*by)).cast("bigint")).where(F.col("rank") <= n)
+
+    def wanted(links: DataFrame) -> DataFrame:
+        return same_location_links(links) if at_one_point else links
+
+    # One row per setting.
+    last = F.broadcast(leading(wanted(events).select(*SETTING, "to_pickup_time"), [F.col("to_pickup_time")])
+                       .groupBy(*SETTING).agg(F.max("to_pickup_time").alias("_last")))
+    froms = _side(trips, "from_", ()).join(last, F.col("from_dropoff_time") <= F.col("_last")).drop("_last")
+    tos = _side(trips, "to_", ()).join(last, F.col("to_pickup_time") <= F.col("_last")).drop("_last")
+    # So few rows need no look for hot cells.
+    return leading(wanted(_join_settings(froms, tos, None)), order).select(*SETTING, "rank", *LINK_COLUMNS)
+
+
+def _join_settings(froms: DataFrame, tos: DataFrame, max_cell_rows: int | None = HOT_CELL_ROWS) -> DataFrame:
+    """Links between rows of equal setting, each by that setting."""
+    window = F.round(F.least(F.col("window_seconds"), F.lit(MAX_WINDOW_SECONDS)) * 1_000_000)
+    delta = F.least(F.degrees(F.col("distance_m") / EARTH_RADIUS_M), F.lit(MAX_DELTA))
+    return _join_windows(froms, tos, window, delta, max_cell_rows=max_cell_rows, by=SETTING)
+
+
+def linked_events(nodes: DataFrame, duration: timedelta | int | float = DEFAULT_DURATION,
+                  distance_m: float = DEFAULT_DISTANCE_M) -> DataFrame:
+    """The links of ``nodes`` by the ids of their events, each pair once: ``u``, the ``dropoff_event``, and ``v``, the ``pickup_event``.
+
+    ``nodes`` has both ids and the trip columns.
+    """
+    sides = [nodes.select(F.col(event).alias(name), *[F.col(c).alias(f"{end}_{c}") for c in columns]).distinct()
+             for event, name, end, columns in (("dropoff_event", "u", "from", DROPOFF_EVENT), ("pickup_event", "v", "to", PICKUP_EVENT))]
+    return _join_windows(*sides, F.lit(duration_micros(duration)), F.lit(delta_degrees(distance_m))).select("u", "v")
+
+
+def pickup_lags(trips: DataFrame, before: int = 15, after: int = 15, distance_m: float = DEFAULT_DISTANCE_M) -> DataFrame:
+    """How many pickups lie near a dropoff in each whole minute from ``before`` minutes before it to ``after`` after it.
+
+    Columns: ``lag_minute``, -before to after - 1, ``pairs`` of dropoff and
+    pickup, and ``same_location_pairs``. Each minute has a row. The row for
+    0 counts the links of the default window.
+
+    Dropoffs are moved back by ``before`` minutes, so that one join of events covers all lags.
+    """
+    minute = 60_000_000
+    early = F.timestamp_micros(F.unix_micros("dropoff_time") - F.lit(before * minute))
+    events = link_events(trips.withColumn("dropoff_time", early), timedelta(minutes=before + after), distance_m)
+    lag = F.floor((F.unix_micros("to_pickup_time") - F.unix_micros("from_dropoff_time")) / F.lit(minute)) - before
+    found = events.groupBy(lag.alias("lag_minute")).agg(
+        F.sum("pairs").alias("pairs"), F.sum(F.when(same_location(events), F.col("pairs"))).alias("same_location_pairs"))
+    minutes = trips.sparkSession.range(-before, after).withColumnRenamed("id", "lag_minute")
+    return minutes.join(found, "lag_minute", "left").select(
+        F.col("lag_minute").cast("int"), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("pairs", "same_location_pairs")])
 
 
 def _events(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -159,6 +230,8 @@ def _join_windows(a: DataFrame, b: DataFrame, window_us: Column, delta: Column,
     """
     if int(cell_factor) < 1:
         raise ValueError("cell_factor must be >= 1")
+    # A short window is an int literal, and its multiples may not fit one.
+    window_us = window_us.cast("bigint")
     out_columns = a.columns + [c for c in b.columns if c not in by]
     # An empty window holds nothing and has no cells.
     a = a.where(window_us > 0)
@@ -182,7 +255,7 @@ def _join_windows(a: DataFrame, b: DataFrame, window_us: Column, delta: Column,
                              "_x": F.floor(pick_lng / side)})
     key = [*by, *CELL]
     if max_cell_rows:
-        windows, pickups = _slice_hot_cells(windows, a.columns, pickups, b.columns, key, int(max_cell_rows),
+        windows, pickups = slice_hot_cells(windows, a.columns, pickups, b.columns, key, int(max_cell_rows),
                                             hot_cell_sample)
         key = key + ["_window_slice", "_pickup_slice"]
     inside = (
@@ -193,7 +266,7 @@ def _join_windows(a: DataFrame, b: DataFrame, window_us: Column, delta: Column,
     return windows.join(pickups, key, "inner").where(inside).select(*out_columns)
 
 
-def _slice_hot_cells(windows: DataFrame, window_columns: list[str], pickups: DataFrame, pickup_columns: list[str],
+def slice_hot_cells(windows: DataFrame, window_columns: list[str], pickups: DataFrame, pickup_columns: list[str],
                      cell: list[str], max_rows: int, sample: float) -> tuple[DataFrame, DataFrame]:
     """Both sides with ``_window_slice`` and ``_pickup_slice``, 0 outside hot cells."""
     share = max(1, round(1 / sample))
@@ -227,27 +300,48 @@ def links_touching(new: DataFrame, old: DataFrame | None, duration: timedelta |
 
     ``old`` trips are already linked among themselves, so only three joins
     remain: new to new, old to new and new to old. Old trips are read only
-    in the time range the new ones can reach (four bounds taken from the
-    new trips), which Parquet statistics turn into skipped row groups.
+    in the hours the new ones can reach, which Parquet statistics turn into
+    skipped row groups.
     """
     parts = [link_pairs(new, new, duration, distance_m, keep=keep)]
     if old is not None:
-        # Microseconds since the epoch: a Python datetime without zone is ambiguous when clocks go back.
-        pickup, dropoff = F.unix_micros("pickup_time"), F.unix_micros("dropoff_time")
-        bounds = new.agg(F.min(pickup), F.max(pickup), F.min(dropoff), F.max(dropoff)).first()
-        if bounds[0] is not None:
-            reach = duration_micros(duration)
-            # Earlier dropoffs a new pickup can follow, and pickups a new dropoff can precede.
-            old_from = old.where(F.col("dropoff_time").between(*map(F.timestamp_micros, map(F.lit, (bounds[0] - reach, bounds[1])))))
-            old_to = old.where(F.col("pickup_time").between(*map(F.timestamp_micros, map(F.lit, (bounds[2], bounds[3] + reach)))))
-            parts.append(link_pairs(old_from, new, duration, distance_m, keep=keep))
-            parts.append(link_pairs(new, old_to, duration, distance_m, keep=keep))
+        reach = duration_micros(duration)
+        # Earlier dropoffs a new pickup can follow, and pickups a new dropoff can precede.
+        old_from = old.where(_in_hours("dropoff_time", new, "pickup_time", reach, 0))
+        old_to = old.where(_in_hours("pickup_time", new, "dropoff_time", 0, reach))
+        parts.append(link_pairs(old_from, new, duration, distance_m, keep=keep))
+        parts.append(link_pairs(new, old_to, duration, distance_m, keep=keep))
     links = parts[0]
     for p in parts[1:]:
         links = links.unionByName(p)
     return links
 
 
+def _in_hours(column: str, rows: DataFrame, time: str, before: int, after: int) -> Column:
+    """Whether ``column`` may lie from ``before`` to ``after`` microseconds around a ``time`` of ``rows``.
+
+    The hours holding such times are joined to spans with gaps between them.
+    Of very many spans only the first and last bounds are used.
+    """
+    # Microseconds since the epoch: a Python datetime without zone is ambiguous when clocks go back.
+    hour = F.floor(F.unix_micros(time) / F.lit(_HOUR)) * F.lit(_HOUR)
+    hours = [r[0] for r in rows.select(hour.alias("h")).distinct().where("h IS NOT NULL").orderBy("h").limit(MAX_HOURS + 1).collect()]
+    if len(hours) > MAX_HOURS:
+        hours = list(rows.agg(F.min(hour), F.max(hour)).first())
+        spans = [[hours[0] - before, hours[1] + _HOUR + after]]
+    else:
+        spans = []
+        for h in hours:
+            if spans and h - before <= spans[-1][1]:
+                spans[-1][1] = h + _HOUR + after
+            else:
+                spans.append([h - before, h + _HOUR + after])
+    inside = F.lit(False)
+    for begin, end in spans:
+        inside = inside | F.col(column).between(F.timestamp_micros(F.lit(begin)), F.timestamp_micros(F.lit(end)))
+    return inside
+
+
 def same_location(links: DataFrame) -> Column:
     """True when a's dropoff and b's pickup have exactly equal coordinates."""
     return F.coalesce(

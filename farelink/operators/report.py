@@ -18,6 +18,9 @@ from farelink.operators.linking import DROPOFF_EVENT, PICKUP_EVENT, link_distanc
 from farelink.operators.ordering import first_n, with_global_rank
 from farelink.schema import LINK_COLUMNS, TRIP_COLUMNS
 
+# The measures of a link summary, after the number of trips.
+LINK_MEASURES = ("links", "same_location_links", "gap_count", "gap_mean", "gap_stddev", "gap_max", "gap_min")
+
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
@@ -108,9 +111,7 @@ def link_summary(trips: DataFrame, links: DataFrame) -> DataFrame:
         *link_count_columns(links),
         *same_location_gap_columns(links),
     )
-    return trip_count(trips).crossJoin(link_row).select(
-        "trips", "links", "same_location_links", "gap_count", "gap_mean", "gap_stddev", "gap_max", "gap_min"
-    )
+    return trip_count(trips).crossJoin(link_row).select("trips", *LINK_MEASURES)
 
 
 def link_order(links: DataFrame) -> list[Column]:
@@ -130,18 +131,26 @@ def first_same_location_links(links: DataFrame, n: int = 200) -> DataFrame:
 
 def first_link_diffs(links: DataFrame, n: int = 100) -> DataFrame:
     """Gap seconds and great-circle metres of the first ``n`` links in link order."""
-    top = first_n(links.select(*LINK_COLUMNS), link_order(links), n)
-    return top.select("rank", link_gap_seconds().alias("gap_seconds"), link_distance_m().alias("distance_m"))
+    return link_diffs(first_n(links.select(*LINK_COLUMNS), link_order(links), n), "rank")
+
+
+def link_diffs(links: DataFrame, *keep: str) -> DataFrame:
+    """Gap seconds and great-circle metres of each link, after the ``keep`` columns."""
+    return links.select(*keep, link_gap_seconds().alias("gap_seconds"), link_distance_m().alias("distance_m"))
+
+
+def trip_order(by: str, prefix: str = "") -> list[Column]:
+    """The columns, named with ``prefix``, that put trips in a total order by ``by`` time ('dropoff' or 'pickup')."""
+    other = "pickup" if by == "dropoff" else "dropoff"
+    keys = [f"{by}_time", f"{other}_time", "dropoff_lat", "dropoff_lng", "pickup_lat", "pickup_lng", "passengers", "distance"]
+    return [F.col(f"{prefix}{k}") for k in keys]
 
 
 def sort_trips(trips: DataFrame, by: str = "dropoff") -> DataFrame:
     """All trips in a total order by ``by`` time ('dropoff' or 'pickup'), with consecutive ranks."""
     if by not in ("dropoff", "pickup"):
         raise ValueError("by must be 'dropoff' or 'pickup'")
-    other = "pickup" if by == "dropoff" else "dropoff"
-    keys = [f"{by}_time", f"{other}_time", "dropoff_lat", "dropoff_lng", "pickup_lat", "pickup_lng",
-            "passengers", "distance"]
-    ranked = with_global_rank(trips.select(*TRIP_COLUMNS), [F.col(k).asc_nulls_first() for k in keys])
+    ranked = with_global_rank(trips.select(*TRIP_COLUMNS), [c.asc_nulls_first() for c in trip_order(by)])
     return ranked.select("rank", *TRIP_COLUMNS)
 
 

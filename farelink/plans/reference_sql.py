@@ -30,7 +30,11 @@ def reference_sql(name: str) -> str | None:
     """The reference SQL text for query ``name``, or None when there is none."""
     if not os.path.exists(os.path.join(_SQL_DIR, f"{name}.sql")):
         return None
-    text = _read(f"{name}.sql")
+    return filled(_read(f"{name}.sql"))
+
+
+def filled(text: str) -> str:
+    """``text`` with the shared steps it names."""
     if "{clean_links_csv}" in text:
         loaded = "csv_loaded AS (SELECT * FROM csv_classified WHERE kind = 'loaded'),\n"
         links = _read("_clean_links.sql").replace("FROM taxi_trips", "FROM csv_loaded")

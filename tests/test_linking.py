@@ -160,7 +160,7 @@ def test_hot_cells_are_split_on_both_sides(spark):
     a = df.select(*[F.col(c).alias(f"from_{c}") for c in df.columns])
     b = df.select(*[F.col(c).alias(f"to_{c}") for c in df.columns])
     cell = {c: F.lit(0) for c in linking.CELL}
-    windows, pickups = linking._slice_hot_cells(a.withColumns(cell), a.columns, b.withColumns(cell), b.columns,
+    windows, pickups = linking.slice_hot_cells(a.withColumns(cell), a.columns, b.withColumns(cell), b.columns,
                                                 list(linking.CELL), 10, 1.0)
     for side in (windows, pickups):
         assert side.count() == 120 * 12
