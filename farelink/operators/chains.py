@@ -12,9 +12,10 @@ converge in O(log² n) rounds whatever the shape of the graph. A minimum
 over a node's neighbours is a grouped aggregate, partial on the map side,
 so a node with very many neighbours is never gathered into one place.
 
-Longest paths relax ``depth(b) = max(depth(b), depth(a) + 1)`` over the
-edges a → b, only from nodes whose depth changed in the previous round;
-the number of rounds is the length of the longest chain.
+Longest paths start from all nodes and follow the edges one step a round. A
+node's depth is the last round that reaches it, so rounds write only the
+nodes they reach, fewer each time; their number is the length of the longest
+chain.
 """
 
 from __future__ import annotations
@@ -79,22 +80,15 @@ def longest_path_depths(nodes: DataFrame, edges: DataFrame, work_dir: str) -> Da
     must form a DAG. Self edges are ignored.
     """
     arcs = _persist(edges.where(F.col("u") != F.col("v")).select("u", "v").distinct(), work_dir, "arcs")
-    # Only nodes on some arc take part; every other node has depth 1.
-    linked = arcs.select(F.col("u").alias("node")).unionByName(arcs.select(F.col("v").alias("node"))).distinct()
-    depth = _persist(linked.select("node", F.lit(1).cast("bigint").alias("depth")), work_dir, "depth-0")
-    changed = depth
-    # No path has more arcs than there are nodes, so a further round means a cycle. Without arcs one round finds nothing.
-    for k in range(1, max(linked.count(), 1) + 1):
-        pushed = (arcs.join(changed.select(F.col("node").alias("u"), "depth"), "u")
-                  .groupBy(F.col("v").alias("node")).agg((F.max("depth") + 1).alias("offer")))
-        improved = _persist(
-            pushed.join(depth, "node").where(F.col("offer") > F.col("depth"))
-            .select("node", F.col("offer").alias("depth")), work_dir, f"changed-{k}")
-        if improved.isEmpty():
-            return (nodes.select("node").join(depth, "node", "left")
+    found = arcs.select(F.col("v").alias("node")).distinct()
+    # No path has more arcs than there are nodes they leave, so a further round means a cycle.
+    for k in range(arcs.select("u").distinct().count() + 1):
+        # What this round reaches ends a path of one more node than what the last one reached.
+        reached = _persist(found.withColumn("depth", F.lit(k + 2).cast("bigint")), work_dir, f"reached-{k}")
+        if reached.isEmpty():
+            rounds = nodes.sparkSession.read.parquet(*[os.path.join(work_dir, f"reached-{i}") for i in range(k + 1)])
+            depths = rounds.groupBy("node").agg(F.max("depth").alias("depth"))
+            return (nodes.select("node").join(depths, "node", "left")
                     .select("node", F.coalesce("depth", F.lit(1).cast("bigint")).alias("depth")))
-        depth = _persist(
-            depth.join(improved.withColumnRenamed("depth", "_new"), "node", "left")
-            .select("node", F.coalesce("_new", "depth").alias("depth")), work_dir, f"depth-{k}")
-        changed = improved
+        found = arcs.join(reached.select(F.col("node").alias("u")), "u").select(F.col("v").alias("node")).distinct()
     raise ValueError("the edges hold a cycle")

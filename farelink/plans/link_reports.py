@@ -129,3 +129,8 @@ def range_candidates(spark: SparkSession, folder: str) -> DataFrame:
 def range_slices(spark: SparkSession, folder: str) -> DataFrame:
     """Bag union of the clean trips picked up in each requested range."""
     return ranges.union_pickup_ranges(clean_trip_table(spark, folder), read_table(spark, folder, "time_ranges"))
+
+
+def pickup_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Nearby pickups in each minute before and after a dropoff; those before cannot follow from it."""
+    return linking.pickup_lags(clean_trip_table(spark, folder))

@@ -11,9 +11,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from farelink.operators import regions, trips as trip_ops
+from farelink.operators.flows import box_flows
 from farelink.operators.ranges import pickup_range, window_envelopes
 from farelink.operators.report import sort_trips, trip_count
+from farelink.operators.rides import shared_rides
 from farelink.sources.tables import read_table
+from farelink.storage import run_dir
 
 
 def raw_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,3 +112,13 @@ def hourly_window_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """Per dropoff hour: earliest window begin, latest window end, trips."""
     return window_envelopes(clean_trip_table(spark, folder), 60)
 
+
+
+def shared_ride_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of trips that could have shared one taxi: started within 5 minutes and 200 m, ended within 200 m."""
+    return shared_rides(clean_trip_table(spark, folder))
+
+
+def box_trip_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and median duration from each search box to each other one."""
+    return box_flows(clean_trip_table(spark, folder), read_table(spark, folder, "search_boxes"), run_dir(spark, "box_flows"))

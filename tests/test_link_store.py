@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from farelink.functions.geo import delta_degrees
 from farelink.operators import linking
+from farelink.operators.report import utc_hour_start
 from farelink.plans.link_store import LinkStore
 from farelink.schema import LINK_COLUMNS, TRIP_COLUMNS
 from helpers import bag, trip, trips_df
@@ -30,6 +31,29 @@ def _check(store, *parts):
     assert bag(store.links().select(*LINK_COLUMNS).collect()) == bag(links) and links
 
 
+def _check_hours(store, merge, before):
+    """Hourly figures are counts of the tables, and a merge names just the hours it changed."""
+    def counts(rows, time):
+        return {r.hour: r["count"] for r in rows.groupBy(utc_hour_start(F.col(time)).alias("hour")).count().collect()}
+
+    trips, links = counts(store.trips(), "pickup_time"), counts(store.links(), "to_pickup_time")
+    now = {r.hour: (r.trips, r.links) for r in store.hours().collect()}
+    assert now == {h: (n, links.get(h, 0)) for h, n in trips.items()}
+    changed = {r.hour: (r.trips_before, r.links_before, r.trips_after, r.links_after) for r in store.hours(merge).collect()}
+    assert changed == {h: (*before.get(h, (0, 0)), *n) for h, n in now.items() if before.get(h) != n}
+    return now
+
+
+def test_merges_restate_the_hours_they_change(spark, tmp_path):
+    store = LinkStore(spark, str(tmp_path / "store"))
+    before = _check_hours(store, store.merge(_trips(spark, None, [0, 20, 40, 7200, 9000])), {})
+    late = _trips(spark, 100, [35, 7230, 20000])
+    before = _check_hours(store, store.merge(late), before)
+    assert store.hours(store.merge(late)).count() == 0
+    # Two trips that were linked to each other are replaced together.
+    _check_hours(store, store.merge(_trips(spark, 100, [60, 7300, 20000])), before)
+
+
 def test_merges_add_replace_and_repeat(spark, tmp_path):
     store = LinkStore(spark, str(tmp_path / "store"))
     base, first = _trips(spark, None, [0, 20, 40]), _trips(spark, 100, [10, 35, 60])

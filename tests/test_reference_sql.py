@@ -36,6 +36,10 @@ QUERIES = {
     "feed_lateness_report": stream_reports.feed_lateness_report,
     "stream_csv_ingest": stream_reports.stream_csv_ingest,
     "link_upsert_merge": link_store.link_upsert_merge,
+    "late_trip_backfill": link_store.late_trip_backfill,
+    "shared_ride_candidates": trip_reports.shared_ride_candidates,
+    "pickup_lag_profile": link_reports.pickup_lag_profile,
+    "box_trip_flows": trip_reports.box_trip_flows,
     "trip_chains": chain_reports.trip_chains,
     "chain_length_histogram": chain_reports.chain_length_histogram,
     "link_table_build": jobs.build_link_table,
