@@ -79,10 +79,15 @@ class Merger:
         return np.array([ranks[piece[i:e]] for i, e in enumerate(end) if e], "<u4").tobytes()
 
     def merge(self, pieces: list[bytes]) -> list[bytes]:
-        """The ids of each piece (none empty) as little-endian unsigned 32-bit integers."""
-        short = [i for i, piece in enumerate(pieces) if len(piece) <= self.LONG]
-        out = [b""] * len(pieces)
-        for i in set(range(len(pieces))).difference(short):
+        """The ids of each piece (none empty) as little-endian unsigned 32-bit integers.
+
+        A piece that is a token itself is that token, whatever merging would give.
+        """
+        whole = list(map(self._ranks.get, pieces))
+        out = [b"" if rank is None else rank.to_bytes(4, "little") for rank in whole]
+        rest = [i for i, rank in enumerate(whole) if rank is None]
+        short = [i for i in rest if len(pieces[i]) <= self.LONG]
+        for i in set(rest).difference(short):
             out[i] = self.merge_long(pieces[i])
         if not short:
             return out

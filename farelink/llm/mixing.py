@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelink.llm.text_arrays import free_name
 from farelink.operators.ordering import with_global_rank
 from farelink.storage import run_dir, write_parquet
 
@@ -113,7 +114,8 @@ def slot_schedule(sources: DataFrame, block_words: int = BLOCK_WORDS) -> DataFra
     have = drawn.groupBy("src").agg(F.count(F.lit(1)).alias("have"))
     late = (needed.join(have, "src", "left").withColumn("have", F.coalesce("have", F.lit(0)))
             .where(F.col("have") < F.col("slots"))
-            .select(F.lit(total).alias("slot"), "src", F.explode(F.sequence("have", F.col("slots") - 1)).alias("turn")))
+            .select("src", F.explode(F.sequence("have", F.col("slots") - 1)).alias("turn"))
+            .select((F.lit(total) + F.pmod(F.xxhash64("src", "turn"), F.lit(2**40))).alias("slot"), "src", "turn"))
     turns = drawn.select("slot", "src", "turn").unionByName(late).join(needed, "src").where(F.col("turn") < F.col("slots"))
     pass_no, block = F.floor(F.col("turn") / F.col("blocks")), F.col("turn") % F.col("blocks")
     words = F.least(F.lit(block_words), size - block * block_words, goal - pass_no * size - block * block_words)
@@ -177,16 +179,16 @@ def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:
     Documents that the mix doesn't take have no row. Rows without id pass
     unchanged, and rows sharing an id all follow one of them.
     """
-    size, taken = F.col("_size"), F.col("_taken")
-    share = mix.documents.where("doc_id is not null").dropDuplicates(["doc_id"]).select(
-        "doc_id", F.col("size").alias("_size"), F.col("taken").alias("_taken"))
+    names = [free_name(docs, c) for c in ("_size", "_taken", "_pass")]
+    size, taken, turn = map(F.col, names)
+    share = mix.documents.where("doc_id is not null").dropDuplicates(["doc_id"]).select("doc_id", "size", "taken").toDF("doc_id", *names[:2])
     # Cut before the white space that follows a word, so that each part holds one word.
     parts = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
     rest = F.array_join(F.slice(parts, F.lit(1), (taken % size).cast("int")), "")
     passes = F.when(F.col("doc_id").isNull(), 1).otherwise(F.coalesce(F.ceil(taken / F.nullif(size, F.lit(0))), F.lit(0)))
     return (
-        docs.join(share, "doc_id", "left").withColumn("_pass", F.explode(F.sequence(F.lit(0), passes.cast("int"))))
-        .where("_pass > 0")
-        .withColumn("text", F.when((F.col("_pass") * size > taken), rest).otherwise(F.col("text")))
+        docs.join(share, "doc_id", "left").withColumn(names[2], F.explode(F.sequence(F.lit(0), passes.cast("int"))))
+        .where(turn > 0)
+        .withColumn("text", F.when(turn * size > taken, rest).otherwise(F.col("text")))
         .select(*docs.columns)
     )

@@ -9,10 +9,14 @@ without a look at their texts. The rest are confirmed on the full sets.
 
 Texts with equal sets form a class and are compared once. Texts that meet in
 a bucket are joined to the bucket's first text only, and the groups that
-hang together so hold every pair worth a comparison. A group is compared in
-blocks of bounded size, each text travelling once for each pair of blocks,
-and a task returns at most one link for each of its texts. So no pair is
-lost, and no list of all pairs ever exists.
+hang together so hold every pair worth a comparison. A long footer or licence
+fills single buckets with texts that have nothing else in common, so texts of
+a crowded bucket must meet in a second band too. Alike ones do: a pair at
+similarity 0.8 shares 13 of the 32 bands on average.
+
+A group is compared in blocks of a bounded number of texts and bytes, each
+text travelling once for each pair of blocks, and a task returns at most one
+link for each of its texts. So no list of all pairs ever exists.
 """
 
 from __future__ import annotations
@@ -36,8 +40,11 @@ BANDS, ROWS, BITS = 32, 4, 4
 # Candidates estimated this far below the threshold are dropped: over five standard deviations.
 MARGIN = 0.2
 SHINGLE_WORDS = 5
-# Texts of a block; a task compares two blocks.
-BLOCK_TEXTS = 512
+# A bucket of more texts is crowded. Its texts meet again under the bucket's band and one of the next few bands.
+# A pair at similarity 0.8 that has only crowded buckets misses these once in 90,000.
+CROWDED, NEXT_BANDS = 16, 8
+# Texts and bytes of a block on average; a task compares two blocks.
+BLOCK_TEXTS, BLOCK_BYTES = 512, 32_000_000
 
 _rng = np.random.default_rng(11)
 _FACTORS = _rng.integers(0, 2**63, (BANDS * ROWS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -152,6 +159,23 @@ def confirmed_links(tasks: DataFrame, words: int, percent: int) -> DataFrame:
             .mapInArrow(run, "u bigint, v bigint"))
 
 
+def bucket_meetings(leaders: DataFrame) -> DataFrame:
+    """Pairs (u, v) that connect the texts of each bucket of ``leaders`` (doc_id, bands) with its first text."""
+
+    def sized(members: DataFrame) -> DataFrame:
+        return members.groupBy("band").agg(F.min("doc_id").alias("u"), F.count(F.lit(1)).alias("n")).where("n > 1")
+
+    def meet(members: DataFrame, buckets: DataFrame) -> DataFrame:
+        return members.join(buckets, "band").where("doc_id > u").select("u", F.col("doc_id").alias("v"))
+
+    members = leaders.select("doc_id", F.posexplode("bands").alias("at", "band"))
+    buckets = sized(members)
+    second = F.transform(F.sequence(F.lit(1), F.lit(NEXT_BANDS)), lambda k: F.xxhash64("band", F.get("bands", (F.col("at") + k) % BANDS)))
+    finer = (members.join(buckets.where(F.col("n") > CROWDED).select("band"), "band").join(leaders, "doc_id")
+             .select("doc_id", F.explode(second).alias("band")))
+    return meet(members, buckets.where(F.col("n") <= CROWDED)).union(meet(finer, sized(finer)))
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each row of ``docs`` (doc_id, text).
 
@@ -169,24 +193,23 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     valid = table.where("set_a is not null and doc_id is not null")
     classes = valid.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
     copies = valid.join(classes.where("leader < last").drop("last"), ["set_a", "set_b"]).select(F.col("leader").alias("u"), F.col("doc_id").alias("v"))
-    leaders = valid.join(classes.select(F.col("leader").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    members = leaders.select("doc_id", F.explode("bands").alias("band"))
-    buckets = members.groupBy("band").agg(F.min("doc_id").alias("u"), F.max("doc_id").alias("last")).where("u < last").drop("last")
-    meetings = members.join(buckets, "band").where("doc_id > u").select("u", F.col("doc_id").alias("v")).distinct()
+    leaders = write_parquet(valid.join(classes.select(F.col("leader").alias("doc_id")).distinct(), "doc_id", "left_semi")
+                            .dropDuplicates(["doc_id"]).select("doc_id", "bands", "sketch"), os.path.join(folder, "leaders"))
+    meetings = bucket_meetings(leaders.select("doc_id", "bands")).distinct()
     groups = write_parquet(component_ids(meetings).withColumnRenamed("node", "doc_id"), os.path.join(folder, "groups"))
     # Only texts that meet another travel.
     texts = write_parquet(
-        docs.select("doc_id", "text").join(maybe_broadcast(groups.select("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        docs.select("doc_id", "text").join(maybe_broadcast(groups), "doc_id").dropDuplicates(["doc_id"])
         .join(leaders.select("doc_id", "sketch"), "doc_id"), os.path.join(folder, "texts"))
-    blocks = F.ceil(F.col("n") / BLOCK_TEXTS)
-    sizes = groups.groupBy("component_id").agg(F.count(F.lit(1)).alias("n")).select("component_id", blocks.alias("blocks"))
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum(F.octet_length("text")) / BLOCK_BYTES))
+    sizes = texts.groupBy("component_id").agg(blocks.alias("blocks"))
     # A text meets every other block of its group; a group of one block has one task.
     others = F.when(F.col("blocks") == 1, F.array("block")).otherwise(
         F.array_remove(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), F.col("block")))
     tasks = (groups.join(sizes, "component_id").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
              .withColumn("other", F.explode(others))
              .select("component_id", "doc_id", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
-    links = confirmed_links(tasks.join(texts, "doc_id"), words, percent)
+    links = confirmed_links(tasks.join(texts.drop("component_id"), "doc_id"), words, percent)
     groups = component_ids(copies.where("u < v").union(links)).withColumnRenamed("node", "doc_id")
     component = F.coalesce("component_id", "doc_id")
     return (table.select("doc_id", "n_shingles").join(groups, "doc_id", "left")

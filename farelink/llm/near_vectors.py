@@ -8,8 +8,9 @@ for all directions follows from its products with the codewords, so all the
 caps that hold it are listed at once. Close vectors share a cap almost
 surely. They meet on it, and their cosine is checked in double precision.
 
-A cap that holds many vectors is split into blocks that meet in pairs.
-Tasks return counts and one link for each vector, never all pairs.
+Equal vectors of a label form a class and are compared once. A cap that holds
+many vectors is split into blocks that meet in pairs. Tasks return counts and
+one link for each vector, never all pairs.
 """
 
 from __future__ import annotations
@@ -65,24 +66,30 @@ def _unit(raw: list[bytes]) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _usable(vectors: DataFrame) -> DataFrame:
+    """(vec_id, label, embedding, same_a, same_b) of all vectors that can be linked; equal vectors have equal hashes."""
+    odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & ~odd & F.exists("embedding", lambda x: x != 0)
+    return (vectors.where(usable).dropDuplicates(["vec_id"])
+            .select("vec_id", F.col("label").cast("bigint"), "embedding", F.xxhash64("embedding").alias("same_a"),
+                    F.xxhash64(F.lit("b"), "embedding").alias("same_b")))
+
+
 def _listed_caps(vectors: DataFrame) -> DataFrame:
-    """(vec_id, label, dims, caps, vector) of all vectors that can be linked."""
+    """(vec_id, label, dims, copies, caps, vector) of ``vectors`` (vec_id, label, copies, embedding)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (b.slice(at, 2000) for b in batches for at in range(0, b.num_rows, 2000)):
-            dims = rows.column(2).to_numpy()
+            dims = rows.column("dims").to_numpy()
             for size in np.unique(dims):
                 some = rows.filter(pa.array(dims == size))
-                raw = [x.tobytes() for x in some.column(3).flatten().to_numpy(zero_copy_only=False).astype("<f8").reshape(-1, size)]
+                raw = [x.tobytes() for x in some.column("embedding").flatten().to_numpy(zero_copy_only=False).astype("<f8").reshape(-1, size)]
                 yield pa.RecordBatch.from_arrays(
-                    [*some.columns[:3], pa.array(caps(_unit(raw)), pa.list_(pa.int64())), pa.array(raw, pa.binary())],
-                    ["vec_id", "label", "dims", "caps", "vector"])
+                    [*some.columns[:4], pa.array(caps(_unit(raw)), pa.list_(pa.int64())), pa.array(raw, pa.binary())],
+                    ["vec_id", "label", "dims", "copies", "caps", "vector"])
 
-    odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & ~odd & F.exists("embedding", lambda x: x != 0)
-    return (vectors.where(usable).dropDuplicates(["vec_id"])
-            .select("vec_id", F.col("label").cast("bigint"), F.size("embedding").cast("bigint").alias("dims"), "embedding")
-            .mapInArrow(run, "vec_id bigint, label bigint, dims bigint, caps array<bigint>, vector binary"))
+    return (vectors.select("vec_id", "label", F.size("embedding").cast("bigint").alias("dims"), "copies", "embedding")
+            .mapInArrow(run, "vec_id bigint, label bigint, dims bigint, copies bigint, caps array<bigint>, vector binary"))
 
 
 def _links_in_task(table: pa.Table, cosine: float) -> pa.RecordBatch:
@@ -95,13 +102,13 @@ def _links_in_task(table: pa.Table, cosine: float) -> pa.RecordBatch:
         linked &= block[:, None] != block[None, :]
     np.fill_diagonal(linked, False)
     some = np.flatnonzero(linked.any(1))
-    linked, ids = linked[np.ix_(some, some)], ids[some]
+    linked, ids, copies = linked[np.ix_(some, some)], ids[some], table["copies"].to_numpy()[some]
     # A pair counts in the first cap that both lie in.
     lists = table["caps"].take(pa.array(some)).to_pylist()
     member = np.zeros((len(some), CODEWORDS**2), np.float32)
     for row, own in zip(member, lists):
         row[[c for c in own if c < cap]] = 1
-    counts = (linked & (member @ member.T == 0)).sum(1)
+    counts = (linked & (member @ member.T == 0)) @ copies
     near, before = ids, None
     while before is None or (near != before).any():
         before = near
@@ -124,7 +131,12 @@ def near_vector_groups(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     """
     spark = vectors.sparkSession
     folder = run_dir(spark, "vectors")
-    listed = write_parquet(_listed_caps(vectors), os.path.join(folder, "caps"))
+    usable = write_parquet(_usable(vectors), os.path.join(folder, "usable"))
+    same = ["label", "same_a", "same_b"]
+    classes = write_parquet(usable.groupBy(*same).agg(F.min("vec_id").alias("leader"), F.count(F.lit(1)).alias("copies")),
+                            os.path.join(folder, "classes"))
+    leaders = usable.join(classes.select(F.col("leader").alias("vec_id"), "copies"), "vec_id")
+    listed = write_parquet(_listed_caps(leaders), os.path.join(folder, "caps"))
     places = listed.select("vec_id", "label", "dims", F.explode("caps").alias("cap"))
     bucket = ["label", "dims", "cap"]
     sizes = (places.groupBy(*bucket).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -140,11 +152,14 @@ def near_vector_groups(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
         return (_links_in_task(table, cosine) for table in sorted_groups(batches, task))
 
     found = write_parquet(
-        tasks.join(listed, "vec_id").select(*task, "block", "vec_id", "caps", "vector").repartition(*task).sortWithinPartitions(*task)
+        tasks.join(listed, "vec_id").select(*task, "block", "vec_id", "copies", "caps", "vector").repartition(*task).sortWithinPartitions(*task)
         .mapInArrow(run, "vec_id bigint, n_links bigint, reach bigint"), os.path.join(folder, "links"))
-    counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
-    groups = component_ids(found.select(F.col("reach").alias("u"), F.col("vec_id").alias("v"))).withColumnRenamed("node", "vec_id")
+    counts = found.groupBy(F.col("vec_id").alias("leader")).agg(F.sum("n_links").alias("n_links"))
+    groups = component_ids(found.select(F.col("reach").alias("u"), F.col("vec_id").alias("v"))).withColumnRenamed("node", "leader")
+    # A vector is linked to the others of its class and to all that its class is linked to.
+    own = (usable.select("vec_id", *same).join(classes, same).join(counts, "leader", "left").join(groups, "leader", "left")
+           .select("vec_id", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "leader").alias("component_id")))
     component = F.coalesce("component_id", "vec_id")
-    return (vectors.select("vec_id").join(counts, "vec_id", "left").join(groups, "vec_id", "left")
+    return (vectors.select("vec_id").join(own, "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
                     F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept")))

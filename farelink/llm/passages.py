@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType
 
-from farelink.llm.text_arrays import RunningHash, add_columns, text_blocks
+from farelink.llm.text_arrays import RunningHash, add_columns, free_name, text_blocks
 from farelink.storage import run_dir, write_parquet
 
 WIDTH = 50
@@ -211,12 +211,13 @@ def drop_repeated_passages(docs: DataFrame, width: int = WIDTH, part_bytes: int
     inside a character. Ids must not repeat among different texts.
     ``part_bytes`` bounds what a task compares at a time, not the result.
     """
-    spans = repeated_spans(docs, width, part_bytes).select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"))
+    key, marks = free_name(docs, "_id"), free_name(docs, "_spans")
+    spans = repeated_spans(docs, width, part_bytes).toDF(key, marks)
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[pa.Array]]]:
         for rows, data, offsets in text_blocks(batches):
             change = np.zeros(len(data) + 1, np.int32)
-            for own, base in zip(rows.column(rows.schema.get_field_index("_spans")).to_pylist(), offsets.tolist()):
+            for own, base in zip(rows.column(rows.schema.get_field_index(marks)).to_pylist(), offsets.tolist()):
                 if own:
                     np.add.at(change, [base + s["start"] for s in own], 1)
                     np.add.at(change, [base + s["stop"] for s in own], -1)
@@ -229,5 +230,5 @@ def drop_repeated_passages(docs: DataFrame, width: int = WIDTH, part_bytes: int
             yield rows, [pa.array(np.diff(offsets)), *map(pa.array, counts), pa.array(kept, pa.binary())]
 
     added = {"n_bytes": LongType(), "n_removed": LongType(), "n_spans": LongType(), "kept": BinaryType()}
-    return add_columns(docs.join(spans, F.col("doc_id") == F.col("_id"), "left"), added, compute, without=("_id", "_spans"))
+    return add_columns(docs.join(spans, F.col("doc_id") == F.col(key), "left"), added, compute, without=(key, marks))
 

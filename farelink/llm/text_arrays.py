@@ -152,6 +152,14 @@ def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return np.unique(total)
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with leading underscores until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def add_columns(docs: DataFrame, added: dict[str, DataType], compute: Callable, without: tuple[str, ...] = ()) -> DataFrame:
     """``docs`` without the columns ``without`` and with the columns ``added``, which replace columns of the same names.
 

@@ -69,7 +69,7 @@ def plain_targets(sizes: dict) -> dict:
 def test_mix_meets_its_targets(spark):
     rows = [(i, " ".join(["w"] * (i * 37 % 90)), ["a", "b", "Z", "ä", None, "big"][min(i % 9, 5)], "x") for i in range(700)]
     rows += [(800, None, "empty", "x"), (801, " \n", "empty", "x")]
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, size string")
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, size string").selectExpr("*", "size as _size", "1 as _taken", "2 as _pass")
     mix = mixing.mix_sources(docs, block_words=16)
     found = mix.documents.collect()
     assert len(found) == len(rows) and all(0 <= r.taken <= 2 * r.size for r in found)

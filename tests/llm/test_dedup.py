@@ -89,6 +89,7 @@ def test_near_copies_form_the_exact_groups(spark, monkeypatch):
     rows += [(2000, None), (2001, ""), (2002, "a b"), (2003, "A  b"), (2004, "a b c"), (2005, " \n ")]
     docs = spark.createDataFrame([(i, t, "x", "old") for i, t in rows], DOCS)
     monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 100)
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 20_000)
     found = near_duplicates.near_duplicate_groups(docs, 4)
     assert {r.doc_id: tuple(r)[1:] for r in found.collect()} == plain_groups(rows, 4, 80)
     nobody = near_duplicates.near_duplicate_groups(spark.createDataFrame([(None, "a b", "", ""), (None, "a b", "", "")], DOCS))
@@ -96,6 +97,20 @@ def test_near_copies_form_the_exact_groups(spark, monkeypatch):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_texts_with_one_footer_stay_apart(spark):
+    """Made-up texts that share a third of their words in one footer, among them two near copies."""
+    draw = random.Random(2)
+    footer = [f"f{k}" for k in range(47)]
+    rows = [(i, " ".join([f"w{draw.randrange(10**6)}" for _ in range(100)] + footer)) for i in range(3000)]
+    rows.append((5000, rows[7][1].replace("f3 ", "g3 ")))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    leaders = near_duplicates.signatures(docs).select("doc_id", "bands")
+    groups = component_ids(near_duplicates.bucket_meetings(leaders)).groupBy("component_id").count().collect()
+    assert sum(r["count"] ** 2 for r in groups) < 3000**2 / 50
+    found = near_duplicates.near_duplicate_groups(docs).where("not kept").collect()
+    assert [(r.doc_id, r.component_id) for r in found] == [(5000, 7)]
+
+
 def test_near_vectors_match_all_pairs(spark, monkeypatch):
     """A hot direction in blocks, pairs just above the threshold (recall), and vectors that can't be linked."""
     rng = np.random.default_rng(5)
@@ -112,10 +127,13 @@ def test_near_vectors_match_all_pairs(spark, monkeypatch):
     bad = [None, [], [0.0] * 64, [float("nan")] * 64, [None] * 64, [float("inf")] * 64]
     rows = [(i, [float(x) for x in v], 1) for i, v in enumerate(vectors + hot)] + [(1000 + i, v, 1) for i, v in enumerate(bad)]
     rows += [(2000, rows[0][1], 2), (2001, rows[0][1], None)]
+    # Equal vectors, linked to each other and, with their class, to the hot direction or to nothing.
+    rows += [(3000 + i, rows[200][1], 1) for i in range(30)] + [(3100 + i, [1.0] + [0.0] * 63, 1) for i in range(3)]
     monkeypatch.setattr(near_vectors, "BLOCK_VECTORS", 40)
     found = {r.vec_id: tuple(r)[1:] for r in near_vectors.near_vector_groups(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()}
     assert len(found) == len(rows)
-    assert all(found[i] == (149, 200, i == 200) for i in range(200, 350))
-    assert all(found[r[0]] == (0, r[0], True) for r in rows[350:])
+    assert all(found[i] == (179, 200, i == 200) for i in (*range(200, 350), *range(3000, 3030)))
+    assert all(found[i] == (2, 3100, i == 3100) for i in range(3100, 3103))
+    assert all(found[r[0]] == (0, r[0], True) for r in rows[350:358])
     pairs = [found[i][0] == found[i + 1][0] == 1 and found[i + 1][1] == i for i in range(0, 200, 2)]
     assert np.mean(pairs) >= 0.95

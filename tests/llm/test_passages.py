@@ -6,6 +6,8 @@ import random
 
 import pyarrow as pa
 
+from pyspark.sql import functions as F
+
 from farelink.llm import passages
 from farelink.llm.passages import drop_repeated_passages
 
@@ -37,6 +39,7 @@ def test_passages_of_earlier_documents_go(spark):
         rows.append((i * 7 % 401, "".join(parts)))
     rows += [(500, None), (501, ""), (502, "z" * 49), (503, "z" * 50), (504, "z" * 51), (505, "z" * 300), (506, rows[5][1])]
     docs = spark.createDataFrame([(i, t, "old") for i, t in rows] + [(None, rows[0][1], "")], "doc_id bigint, text string, kept string")
+    docs = docs.withColumns({"_id": F.lit(1), "_SPANS": F.lit(2)})
     found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in drop_repeated_passages(docs).collect()}
     assert found.pop(None)[1:] == (0, 0, rows[0][1].encode())
     assert found == plain(rows, 50)

@@ -37,6 +37,17 @@ def test_ids_equal_those_of_the_public_library():
             assert np.frombuffer(ids, "<u4").tolist() == encoding.encode_ordinary(text or ""), repr(text)
 
 
+def test_a_piece_that_is_a_token_stays_whole():
+    ranks, _ = reference()
+    tokens = list(ranks)
+    assert byte_bpe.Merger(ranks).merge(tokens) == [ranks[t].to_bytes(4, "little") for t in tokens]
+    # A made-up vocabulary in which merging "abc" would end at "ab" and "c".
+    ranks = {bytes([i]): i for i in range(256)} | {b"ab": 256, b"abcd": 257, b"x" * 70: 258}
+    encoding = tiktoken.Encoding("made-up", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for text in ("abcd", "abcde", "x" * 70, "x" * 71):
+        assert np.frombuffer(byte_bpe.Merger(ranks).merge([text.encode()])[0], "<u4").tolist() == encoding.encode_ordinary(text)
+
+
 def test_decoding_gives_the_text_back(spark):
     """A column that is already named like the result is replaced."""
     docs = spark.createDataFrame([(i, t, "old") for i, t in enumerate(odd_texts(300))] + [(None, "a b", None)], SCHEMA)
