@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from farelink.storage import run_dir, write_parquet
 
 # A key is hot when it holds more than 1/HOT_SHARE of the lines; so fewer than HOT_SHARE keys are.
-HOT_SHARE = 2048
+HOT_SHARE = 65_536
 MIN_CHARS = 10
 _SPACE = " \t\n\x0b\f\r"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"

@@ -26,7 +26,11 @@ from farelink.llm.text_arrays import add_columns, find_words, hash_words, mix, t
 
 @dataclass(frozen=True)
 class Settings:
-    """How the model is fitted. ``train_rows`` bounds the labelled texts used; a hash of the id picks them."""
+    """How the model is fitted.
+
+    ``train_rows`` bounds the labelled texts used, and ``train_features``
+    their features together; a hash of the id picks them.
+    """
 
     bits: int = 20
     alpha: float = 1.0
@@ -36,6 +40,7 @@ class Settings:
     epochs: int = 4
     refit_epochs: int = 10
     train_rows: int = 12_000
+    train_features: int = 100_000_000
 
 
 @dataclass(frozen=True)
@@ -90,12 +95,12 @@ def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -
     """Fit the model on the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, label 0 or 1) marks.
 
     At most ``train_rows`` labels are used, those of lowest id hash, so
-    reruns agree. Rows with a null id or label are left out. Without any
+    reruns agree. A document that any label calls toxic counts as toxic. Rows with a null id or label are left out. Without any
     labelled text the model scores every text near 0.
     """
     s = settings
-    sample = (labels.where(F.col("doc_id").isNotNull() & F.col("label").isNotNull()).select("doc_id", "label")
-              .dropDuplicates(["doc_id"]).withColumn("_order", F.xxhash64("doc_id")).orderBy("_order", "doc_id").limit(s.train_rows))
+    sample = (labels.where(F.col("doc_id").isNotNull() & F.col("label").isNotNull())
+              .groupBy("doc_id").agg(F.max("label").alias("label")).withColumn("_order", F.xxhash64("doc_id")).orderBy("_order", "doc_id").limit(s.train_rows))
 
     def slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_blocks(batches):
@@ -105,7 +110,13 @@ def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -
             yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(found, pa.binary())], ["_order", "label", "slots"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = [(label.as_py(), np.frombuffer(x.as_py(), np.int32)) for rows in batches for label, x in zip(rows.column(1), rows.column(2))]
+        table, room = [], s.train_features
+        for rows in batches:
+            for label, x in zip(rows.column(1), rows.column(2)):
+                own = np.frombuffer(x.as_py(), np.int32)
+                room -= len(own)
+                if room >= 0:
+                    table.append((label.as_py(), own))
         if table:
             model = fit([x for _, x in table], np.array([label for label, _ in table], float), s)
             yield pa.RecordBatch.from_arrays([pa.array([model.slots]), pa.array([model.weights]), pa.array([model.bias])], ["slots", "weights", "bias"])
