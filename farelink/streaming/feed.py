@@ -183,7 +183,9 @@ class FeedJob:
         if tables.is_committed(work):
             return
         held = _current_arrivals(tables)
-        arrivals = tables.write(self._classify(batch.select(*FEED_SCHEMA.fieldNames()), held),
+        # A file may land twice within one batch.
+        batch = batch.select(*FEED_SCHEMA.fieldNames()).dropDuplicates(["feed_offset"])
+        arrivals = tables.write(self._classify(batch, held),
                                 "arrivals", attempt, partition_by=("dropoff_date",))
         replaced = tables.write(arrivals.where(F.col("replaces").isNotNull())
                                 .select(F.col("replaces").alias("feed_offset")), "replaced", attempt)

@@ -104,3 +104,10 @@ def test_rerunning_a_batch_leaves_one_copy(spark, feed_path, tmp_path):
     job.process(whole, 0)
     assert bag(feed.loaded_trips(spark, out).collect()) == once
     assert feed.link_summary(spark, out).first().trips == sum(once.values())
+
+
+def test_a_file_that_lands_twice_in_one_batch_loads_once(spark, data_root, tmp_path):
+    whole = spark.read.parquet(f"{data_root}/sf0.001/trip_feed.parquet")
+    feed.FeedJob(str(tmp_path), find_links=False).process(whole.union(whole), 0)
+    want = feed.classify_feed(whole).where("status = 'loaded'").select("feed_offset")
+    assert bag(feed.loaded_trips(spark, str(tmp_path)).select("feed_offset").collect()) == bag(want.collect())
