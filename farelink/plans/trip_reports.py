@@ -11,7 +11,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from farelink.operators import regions, trips as trip_ops
+from farelink.operators.demand import forecast_pickups
 from farelink.operators.flows import box_flows
+from farelink.operators.nearest import nearest_free_taxis
+from farelink.operators.occupancy import taxis_in_use_by_hour
 from farelink.operators.ranges import pickup_range, window_envelopes
 from farelink.operators.report import sort_trips, trip_count
 from farelink.operators.rides import shared_rides
@@ -113,7 +116,6 @@ def hourly_window_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     return window_envelopes(clean_trip_table(spark, folder), 60)
 
 
-
 def shared_ride_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of trips that could have shared one taxi: started within 5 minutes and 200 m, ended within 200 m."""
     return shared_rides(clean_trip_table(spark, folder))
@@ -122,3 +124,18 @@ def shared_ride_candidates(spark: SparkSession, folder: str) -> DataFrame:
 def box_trip_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and median duration from each search box to each other one."""
     return box_flows(clean_trip_table(spark, folder), read_table(spark, folder, "search_boxes"), run_dir(spark, "box_flows"))
+
+
+def hourly_taxis_in_use(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC hour: the most taxis carrying passengers at one instant, and for how long all of them did."""
+    return taxis_in_use_by_hour(clean_trip_table(spark, folder))
+
+
+def pickup_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickups that each search box was forecast to see in the latest fifth of the trips, beside those it saw."""
+    return forecast_pickups(clean_trip_table(spark, folder), read_table(spark, folder, "search_boxes"), run_dir(spark, "demand"))
+
+
+def nearest_free_taxi(spark: SparkSession, folder: str) -> DataFrame:
+    """Each trip with the taxi that had become free nearest to its pickup within the five minutes before."""
+    return nearest_free_taxis(clean_trip_table(spark, folder), run_dir(spark, "nearest"))

@@ -13,7 +13,7 @@ import os
 import duckdb
 import pytest
 
-from farelink.plans import chain_reports, csv_reports, jobs, link_reports, link_store, stream_reports, trip_reports
+from farelink.plans import chain_reports, cleanup, csv_reports, jobs, link_reports, link_store, stream_reports, trip_reports
 from farelink.plans.reference_sql import available, reference_sql
 from helpers import _norm
 
@@ -40,6 +40,8 @@ QUERIES = {
     "shared_ride_candidates": trip_reports.shared_ride_candidates,
     "pickup_lag_profile": link_reports.pickup_lag_profile,
     "box_trip_flows": trip_reports.box_trip_flows,
+    "taxis_in_use_by_hour": trip_reports.hourly_taxis_in_use,
+    "duplicate_trip_cleanup": cleanup.duplicate_trip_cleanup,
     "trip_chains": chain_reports.trip_chains,
     "chain_length_histogram": chain_reports.chain_length_histogram,
     "link_table_build": jobs.build_link_table,
