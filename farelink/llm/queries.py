@@ -75,16 +75,21 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited version of it, and how alike they are.
 
     In the edited version the last quarter is replaced by the beginning of
-    the next document, the first following the last.
+    the next document, the first following the last. Rows sharing an id are
+    one document, with the shortest of their texts; rows without id are left out.
     """
-    docs = _documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = (_documents(spark, folder).where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+            .withColumn("which", F.struct(F.char_length("text").alias("n_chars"), F.xxhash64("text").alias("hash"))))
     work = run_dir(spark, "fingerprints")
-    order = write_parquet(with_global_rank(docs.select("doc_id", F.char_length("text").alias("n_chars")), [F.col("doc_id")]),
-                          os.path.join(work, "order"))
+    one = docs.groupBy("doc_id").agg(F.min("which").alias("which"))
+    order = write_parquet(with_global_rank(one.select("doc_id", "which.*"), [F.col("doc_id")]), os.path.join(work, "order"))
     n = order.count()
     # Ranks count from 1; the document before the first is the last.
     before = order.select((F.col("rank") % n + 1).alias("rank"), F.col("doc_id").alias("before"), F.floor(F.col("n_chars") / 4).alias("cut"))
-    placed = docs.join(order.join(before, "rank").select("doc_id", "before", "cut", "n_chars").hint("merge"), "doc_id")
+    chosen = order.join(before, "rank").select("doc_id", "before", "cut", "n_chars", "hash")
+    # Copies of a row lie side by side after the merge join, so dropping them moves nothing.
+    placed = (docs.join(chosen.hint("merge"), "doc_id").where("which.n_chars = n_chars and which.hash = hash")
+              .select("doc_id", "text", "before", "cut", "n_chars").dropDuplicates(["doc_id"]))
     heads = placed.select(F.col("before").alias("doc_id"), F.col("doc_id").alias("next"), F.left("text", F.col("cut")).alias("head"))
     # Merge joins leave all of a document in one task, where its words are counted.
     kept = F.left("text", F.col("n_chars") - F.floor(F.col("n_chars") / 4))
