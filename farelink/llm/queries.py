@@ -87,8 +87,9 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     # Ranks count from 1; the document before the first is the last.
     before = order.select((F.col("rank") % n + 1).alias("rank"), F.col("doc_id").alias("before"), F.floor(F.col("n_chars") / 4).alias("cut"))
     chosen = order.join(before, "rank").select("doc_id", "before", "cut", "n_chars", "hash")
-    # Copies of a row lie side by side after the merge join, so dropping them moves nothing.
-    placed = (docs.join(chosen.hint("merge"), "doc_id").where("which.n_chars = n_chars and which.hash = hash")
+    # Copies of a row lie side by side after the merge join, so dropping them moves nothing. That needs a join on the
+    # id alone; an equality of hashes would become part of its key, a difference does not.
+    placed = (docs.join(chosen.hint("merge"), "doc_id").where(F.col("which.hash").bitwiseXOR(F.col("hash")) == 0)
               .select("doc_id", "text", "before", "cut", "n_chars").dropDuplicates(["doc_id"]))
     heads = placed.select(F.col("before").alias("doc_id"), F.col("doc_id").alias("next"), F.left("text", F.col("cut")).alias("head"))
     # Merge joins leave all of a document in one task, where its words are counted.
