@@ -91,7 +91,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, row_tokens: int = ROW_TOKEN
     * ``segment_ends``: the running sum of segment lengths, beginning with 0
     * ``positions``: position of each token, in the form of ``ids``, beginning at 0 in every segment
 
-    Null and empty texts have no tokens and stand in no row. Which documents
+    Null and empty texts have no tokens and stand in no row. Rows of ``docs``
+    sharing an id are packed as separate documents. Which documents
     share a row depends on how the input is split into tasks. Other columns
     are dropped.
     """

@@ -66,7 +66,7 @@ class PrefixTrie:
 
 
 def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """(doc_id, n_pieces, n_tokens) for each row of ``docs``. A null or empty text has none of either."""
+    """(doc_id, n_pieces, n_tokens) for each row of ``docs``, those sharing an id included. A null or empty text has none of either."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, known = PrefixTrie(token_costs(read_ranks(vocabulary))), {}
