@@ -1,7 +1,7 @@
 """Approximate answers where an exact one would cost a shuffle of every row.
 
-* Gap quantiles use Spark's ``percentile_approx`` (a mergeable quantile
-  summary, partial on the map side); rank error is 1 / accuracy.
+* Gap quantiles come from a histogram of whole seconds, so only the
+  fractions of a second are lost.
 * Distinct points use ``approx_count_distinct`` (HyperLogLog++).
 * Heavy hitters find candidates on a sample, then count the candidates
   exactly; the full table is never shuffled by point.
@@ -13,24 +13,26 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelink.operators.linking import DEFAULT_DISTANCE_M, DEFAULT_DURATION, link_gap_seconds, link_pairs
+from farelink.operators.linking import DEFAULT_DISTANCE_M, DEFAULT_DURATION, link_pairs
+from farelink.operators.report import gap_histogram
 
 # Rows of sample used to find heavy-hitter candidates.
 HEAVY_HITTER_SAMPLE_ROWS = 200_000
 
 
-def approx_gap_quantiles(links: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """One row: exact ``links`` and approximate p50, p90, p99 of whole-second gaps (NULL with no links)."""
-    q = F.percentile_approx(link_gap_seconds(), [0.5, 0.9, 0.99], accuracy)
-    row = links.agg(F.count(F.lit(1)).alias("links"), q.alias("_q"))
-    return row.select(
-        "links",
-        *[F.try_element_at("_q", F.lit(i + 1)).cast("bigint").alias(name)
-          for i, name in enumerate(["p50", "p90", "p99"])],
-    )
+def approx_gap_quantiles(links: DataFrame) -> DataFrame:
+    """One row: ``links`` and the p50, p90 and p99 of whole-second gaps (NULL with no links).
+
+    ``links`` may be link events, which spares the pairs of trips. Ranks are
+    read from the histogram of gaps, which has one row a second of the window.
+    """
+    gaps = gap_histogram(links)
+    upto = gaps.select("gap_seconds", F.sum("links").over(Window.orderBy("gap_seconds")).alias("upto"), F.sum("links").over(Window.partitionBy()).alias("all"))
+    return upto.agg(F.coalesce(F.max("all"), F.lit(0)).alias("links"),
+                    *[F.min(F.when(F.col("upto") * 100 >= F.col("all") * n, F.col("gap_seconds"))).alias(f"p{n}") for n in (50, 90, 99)])
 
 
 def approx_distinct_points(trips: DataFrame, rsd: float = 0.01) -> DataFrame:

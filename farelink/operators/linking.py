@@ -183,9 +183,19 @@ def linked_events(nodes: DataFrame, duration: timedelta | int | float = DEFAULT_
 
     ``nodes`` has both ids and the trip columns.
     """
-    sides = [nodes.select(F.col(event).alias(name), *[F.col(c).alias(f"{end}_{c}") for c in columns]).distinct()
-             for event, name, end, columns in (("dropoff_event", "u", "from", DROPOFF_EVENT), ("pickup_event", "v", "to", PICKUP_EVENT))]
-    return _join_windows(*sides, F.lit(duration_micros(duration)), F.lit(delta_degrees(distance_m))).select("u", "v")
+    return _join_windows(*_node_events(nodes), F.lit(duration_micros(duration)), F.lit(delta_degrees(distance_m))).select("u", "v")
+
+
+def linked_events_by_setting(nodes: DataFrame, settings: DataFrame) -> DataFrame:
+    """``linked_events`` of every setting (``setting``, ``window_seconds``, ``distance_m``, both above 0 and distinct): setting, u, v."""
+    froms, tos = _node_events(nodes)
+    return _join_settings(froms.crossJoin(settings.select("setting", *SETTING)), tos.crossJoin(settings.select(*SETTING))).select("setting", "u", "v")
+
+
+def _node_events(nodes: DataFrame) -> list[DataFrame]:
+    """The distinct dropoff events (``u``) and pickup events (``v``) of ``nodes``."""
+    return [nodes.select(F.col(event).alias(name), *[F.col(c).alias(f"{end}_{c}") for c in columns]).distinct()
+            for event, name, end, columns in (("dropoff_event", "u", "from", DROPOFF_EVENT), ("pickup_event", "v", "to", PICKUP_EVENT))]
 
 
 def pickup_lags(trips: DataFrame, before: int = 15, after: int = 15, distance_m: float = DEFAULT_DISTANCE_M) -> DataFrame:

@@ -159,6 +159,13 @@ def gap_histogram(links: DataFrame) -> DataFrame:
     return links.groupBy(link_gap_seconds().alias("gap_seconds")).agg(*link_count_columns(links))
 
 
+def gaps_by_distance_band(links: DataFrame, width_m: int = 5) -> DataFrame:
+    """Link counts and gap statistics per band of ``width_m`` great-circle metres, named by its lower edge ``band_m``."""
+    band = (F.floor(link_distance_m() / width_m) * width_m).cast("int")
+    return links.groupBy(band.alias("band_m")).agg(
+        *link_count_columns(links), *gap_stat_columns(link_gap_seconds(), link_pairs_held(links))).drop("gap_count")
+
+
 def top_link_points(links: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` exact dropoff points with the most links leaving them.
 

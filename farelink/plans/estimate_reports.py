@@ -9,8 +9,8 @@ from farelink.plans.trip_reports import clean_trip_table
 
 
 def gap_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact link count and approximate median, 90th and 99th percentile gaps."""
-    return estimates.approx_gap_quantiles(linking.link_trips(clean_trip_table(spark, folder)))
+    """Link count and the median, 90th and 99th percentile of whole-second gaps."""
+    return estimates.approx_gap_quantiles(linking.link_events(clean_trip_table(spark, folder)))
 
 
 def distinct_points(spark: SparkSession, folder: str) -> DataFrame:

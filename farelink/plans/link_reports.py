@@ -69,6 +69,11 @@ def gap_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return report.gap_histogram(default_link_events(spark, folder))
 
 
+def gaps_by_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Link counts and gap statistics per 5 m of distance, to see whether near pickups follow sooner."""
+    return report.gaps_by_distance_band(default_link_events(spark, folder))
+
+
 def busiest_link_points(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 dropoff points with the most links leaving them."""
     return report.top_link_points(default_link_events(spark, folder), 20)

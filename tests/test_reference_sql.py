@@ -82,6 +82,7 @@ QUERIES = {
     "daily_link_summary": link_reports.daily_summary,
     "range_link_summary": link_reports.per_range_summary,
     "box_pickup_counts": link_reports.per_box_counts,
+    "link_gap_by_distance_band": link_reports.gaps_by_distance,
     "link_summary_by_tolerance": link_reports.per_tolerance_summary,
 }
 
