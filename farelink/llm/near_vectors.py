@@ -5,8 +5,9 @@ around it. Directions are a random product code: after a fixed random
 rotation the coordinates fall into two halves, each half has a small
 codebook, and every pair of codewords is a direction. The score of a vector
 for all directions follows from its products with the codewords, so all the
-caps that hold it are listed at once. Close vectors share a cap almost
-surely. They meet on it, and their cosine is checked in double precision.
+caps that hold it are listed from the best codewords alone. Close vectors share
+a cap almost surely. They meet on it, and their cosine is checked in double
+precision. A larger table has more and narrower caps.
 
 Equal vectors of a label form a class and are compared once. A cap that holds
 many vectors is split into blocks that meet in pairs. Tasks return counts and
@@ -18,6 +19,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from functools import cache
+from math import ceil, log2, sqrt
 from statistics import NormalDist
 
 import numpy as np
@@ -29,34 +31,57 @@ from farelink.llm.components import component_ids
 from farelink.llm.sorted_groups import sorted_groups
 from farelink.storage import run_dir, write_parquet
 
-# Codewords of each half, and the share of all directions whose cap holds a random vector.
-CODEWORDS = 32
-CAP_SHARE = 0.02
+# How many caps hold a random vector on average, by their width.
+CAPS = 10
 # A vector outside most caps still enters those nearest to it.
-LEAST_CAPS = 10
+LEAST_CAPS = 32
+# Scores computed at a time.
+BLOCK_SCORES = 2_000_000
 BLOCK_VECTORS = 512
 
 
+def codewords(n: int) -> int:
+    """Codewords of each half for ``n`` vectors.
+
+    Their square, the number of caps, grows with the table. Caps narrow at
+    the same rate, so those that hold a vector stay as many, and each stays
+    about as full.
+    """
+    return max(128, 2 ** ceil(log2(2 * sqrt(max(n, 1)))))
+
+
 @cache
-def _codebooks(dims: int) -> tuple[np.ndarray, np.ndarray]:
+def _codebooks(dims: int, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Products of a vector with these two matrices score it for the codewords of each half."""
     rng = np.random.default_rng(dims)
     rotation, _ = np.linalg.qr(rng.standard_normal((dims, dims)))
     half = (dims + 1) // 2
     books = []
     for part in (rotation[:, :half], rotation[:, half:]):
-        words = rng.standard_normal((part.shape[1], CODEWORDS))
-        books.append(part @ (words / np.maximum(np.linalg.norm(words, axis=0), 1e-300)) / np.sqrt(2))
+        book = rng.standard_normal((part.shape[1], words))
+        books.append(part @ (book / np.maximum(np.linalg.norm(book, axis=0), 1e-300)) / np.sqrt(2))
     return books[0], books[1]
 
 
-def caps(unit: np.ndarray) -> list[np.ndarray]:
-    """The caps that hold each row of ``unit``, vectors of length 1."""
-    first, second = _codebooks(unit.shape[1])
-    score = ((unit @ first)[:, :, None] + (unit @ second)[:, None, :]).reshape(len(unit), -1)
-    least = np.partition(score, -LEAST_CAPS, axis=1)[:, -LEAST_CAPS]
-    bound = np.minimum(NormalDist().inv_cdf(1 - CAP_SHARE) / np.sqrt(unit.shape[1]), least)
-    return [np.flatnonzero(row) for row in score >= bound[:, None]]
+def caps(unit: np.ndarray, words: int) -> list[np.ndarray]:
+    """The caps that hold each row of ``unit``, vectors of length 1, among those of ``words`` codewords a half."""
+    dims = unit.shape[1]
+    # Few dimensions have no room for many directions.
+    words = min(words, 4 ** (dims // 2))
+    first, second = (unit @ book for book in _codebooks(dims, words))
+    # The nearest caps are made of the nearest codewords.
+    near = min(LEAST_CAPS, words)
+    a, b = (np.partition(x, -near, axis=1)[:, -near:] for x in (first, second))
+    least = np.partition((a[:, :, None] + b[:, None, :]).reshape(len(unit), -1), -near, axis=1)[:, -near]
+    width = NormalDist().inv_cdf(1 - min(0.5, CAPS / words**2)) / np.sqrt(dims)
+    found = []
+    # Bounds are a little lower, as sums may round differently.
+    for a, b, low in zip(first, second, np.minimum(width, least) - 1e-12):
+        # Only codewords that reach the bound with the best of the other half matter.
+        i, j = np.flatnonzero(a >= low - b.max()), np.flatnonzero(b >= low - a.max())
+        at = np.nonzero(a[i][:, None] + b[j] >= low)
+        found.append(i[at[0]] * words + j[at[1]])
+    return found
 
 
 def _unit(raw: list[bytes]) -> np.ndarray:
@@ -75,17 +100,18 @@ def _usable(vectors: DataFrame) -> DataFrame:
                     F.xxhash64(F.lit("b"), "embedding").alias("same_b")))
 
 
-def _listed_caps(vectors: DataFrame) -> DataFrame:
+def _listed_caps(vectors: DataFrame, words: int) -> DataFrame:
     """(vec_id, label, dims, copies, caps, vector) of ``vectors`` (vec_id, label, copies, embedding)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (b.slice(at, 2000) for b in batches for at in range(0, b.num_rows, 2000)):
+        step = max(1, min(2000, BLOCK_SCORES // words))
+        for rows in (b.slice(at, step) for b in batches for at in range(0, b.num_rows, step)):
             dims = rows.column("dims").to_numpy()
             for size in np.unique(dims):
                 some = rows.filter(pa.array(dims == size))
                 raw = [x.tobytes() for x in some.column("embedding").flatten().to_numpy(zero_copy_only=False).astype("<f8").reshape(-1, size)]
                 yield pa.RecordBatch.from_arrays(
-                    [*some.columns[:4], pa.array(caps(_unit(raw)), pa.list_(pa.int64())), pa.array(raw, pa.binary())],
+                    [*some.columns[:4], pa.array(caps(_unit(raw), words), pa.list_(pa.int64())), pa.array(raw, pa.binary())],
                     ["vec_id", "label", "dims", "copies", "caps", "vector"])
 
     return (vectors.select("vec_id", "label", F.size("embedding").cast("bigint").alias("dims"), "copies", "embedding")
@@ -105,9 +131,10 @@ def _links_in_task(table: pa.Table, cosine: float) -> pa.RecordBatch:
     linked, ids, copies = linked[np.ix_(some, some)], ids[some], table["copies"].to_numpy()[some]
     # A pair counts in the first cap that both lie in.
     lists = table["caps"].take(pa.array(some)).to_pylist()
-    member = np.zeros((len(some), CODEWORDS**2), np.float32)
+    earlier = {c: i for i, c in enumerate({c for own in lists for c in own if c < cap})}
+    member = np.zeros((len(some), len(earlier)), np.float32)
     for row, own in zip(member, lists):
-        row[[c for c in own if c < cap]] = 1
+        row[[earlier[c] for c in own if c < cap]] = 1
     counts = (linked & (member @ member.T == 0)) @ copies
     near, before = ids, None
     while before is None or (near != before).any():
@@ -136,7 +163,7 @@ def near_vector_groups(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     classes = write_parquet(usable.groupBy(*same).agg(F.min("vec_id").alias("leader"), F.count(F.lit(1)).alias("copies")),
                             os.path.join(folder, "classes"))
     leaders = usable.join(classes.select(F.col("leader").alias("vec_id"), "copies"), "vec_id")
-    listed = write_parquet(_listed_caps(leaders), os.path.join(folder, "caps"))
+    listed = write_parquet(_listed_caps(leaders, codewords(classes.count())), os.path.join(folder, "caps"))
     places = listed.select("vec_id", "label", "dims", F.explode("caps").alias("cap"))
     bucket = ["label", "dims", "cap"]
     sizes = (places.groupBy(*bucket).agg(F.count(F.lit(1)).alias("n")).where("n > 1")

@@ -137,3 +137,16 @@ def test_near_vectors_match_all_pairs(spark, monkeypatch):
     assert all(found[r[0]] == (0, r[0], True) for r in rows[350:358])
     pairs = [found[i][0] == found[i + 1][0] == 1 and found[i + 1][1] == i for i in range(0, 200, 2)]
     assert np.mean(pairs) >= 0.95
+
+
+def test_larger_tables_have_narrower_caps():
+    """Unrelated vectors meet ever more rarely as caps narrow, vectors just close enough still do."""
+    rng = np.random.default_rng(9)
+    units, others = (x / np.linalg.norm(x, axis=1)[:, None] for x in rng.standard_normal((2, 1000, 64)))
+    others -= (others * units).sum(1)[:, None] * units
+    near = 0.931 * units + np.sqrt(1 - 0.931**2) * others / np.linalg.norm(others, axis=1)[:, None]
+    for n, unrelated in ((1000, 0.25), (1_000_000, 0.01)):
+        own, close = (near_vectors.caps(x, near_vectors.codewords(n)) for x in (units, near))
+        assert np.mean([len(np.intersect1d(a, b)) > 0 for a, b in zip(own, close)]) >= 0.98
+        assert np.mean([len(np.intersect1d(a, b)) for a, b in zip(own, own[1:])]) <= unrelated
+        assert np.mean([len(a) for a in own]) <= 50
