@@ -24,6 +24,7 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +39,8 @@ LEAST_CAPS = 32
 # Scores computed at a time.
 BLOCK_SCORES = 2_000_000
 BLOCK_VECTORS = 512
+# Caps of so few vectors are looked through many at a time.
+FEW_VECTORS = 8
 
 
 def codewords(n: int) -> int:
@@ -118,6 +121,26 @@ def _listed_caps(vectors: DataFrame, words: int) -> DataFrame:
             .mapInArrow(run, "vec_id bigint, label bigint, dims bigint, copies bigint, caps array<bigint>, vector binary"))
 
 
+def _without_strangers(batches: Iterable[pa.RecordBatch], task: list[str], cosine: float) -> Iterator[pa.RecordBatch]:
+    """The sorted rows of ``batches`` without tasks of few vectors none of which are close. Most caps hold only such."""
+    for batch in batches:
+        if not batch.num_rows or pc.count_distinct(batch["dims"]).as_py() > 1:
+            yield batch
+            continue
+        keys = np.stack([batch[key].to_numpy() for key in task])
+        group = np.cumsum(np.append(False, (keys[:, 1:] != keys[:, :-1]).any(0)))
+        needed = np.bincount(group) > FEW_VECTORS
+        # The first and last may go on in other batches.
+        needed[[0, -1]] = True
+        unit = _unit(batch["vector"].to_pylist())
+        for step in range(1, min(FEW_VECTORS, len(group))):
+            at = np.flatnonzero((group[step:] == group[:-step]) & ~needed[group[step:]])
+            # A little below, as products may round differently; links are decided later.
+            close = np.einsum("ij,ij->i", unit[at], unit[at + step]) >= cosine - 1e-9
+            needed[group[at[close]]] = True
+        yield batch.filter(pa.array(needed[group]))
+
+
 def _links_in_task(table: pa.Table, cosine: float) -> pa.RecordBatch:
     """Per linked vector how many links count here, and the smallest id it reaches."""
     ids, cap = table["vec_id"].to_numpy(), table["cap"][0].as_py()
@@ -176,7 +199,7 @@ def near_vector_groups(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     task = ["label", "dims", "cap", "low", "high"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_links_in_task(table, cosine) for table in sorted_groups(batches, task))
+        return (_links_in_task(table, cosine) for table in sorted_groups(_without_strangers(batches, task, cosine), task))
 
     found = write_parquet(
         tasks.join(listed, "vec_id").select(*task, "block", "vec_id", "copies", "caps", "vector").repartition(*task).sortWithinPartitions(*task)
