@@ -18,7 +18,7 @@ from farelink.storage import run_dir
 from farelink.streaming import csv_files, feed
 
 
-def run_feed(spark: SparkSession, folder: str, max_files_per_trigger: int = 1, find_links: bool = True) -> str:
+def run_feed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, find_links: bool = True) -> str:
     """Stream the folder's trip feed through the feed job; return the job's output folder."""
     out = run_dir(spark, "trip_feed")
     job = feed.FeedJob(out, boxes=read_table(spark, folder, "search_boxes"), find_links=find_links)

@@ -25,7 +25,6 @@ checkpoint makes a restarted job resume after the last committed batch.
 
 from __future__ import annotations
 
-import os
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,6 +46,7 @@ from farelink.operators.regions import duration_micros
 from farelink.operators.report import gap_stat_columns, utc_date, utc_hour_start
 from farelink.storage import CommittedTables, new_attempt
 from farelink.schema import RAW_COLUMNS, RAW_FIELDS, TRIP_COLUMNS, TRIP_SOURCE
+from farelink.streaming.batches import landed_files, run_batches
 
 FEED_SCHEMA = T.StructType(
     [T.StructField("feed_offset", T.LongType(), True), T.StructField("received_at", T.TimestampType(), True)]
@@ -118,17 +118,9 @@ def classify_feed(feed: DataFrame, late_after: timedelta = LATE_AFTER) -> DataFr
     return marked.withColumn("status", status).drop("_first")
 
 
-def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A streaming read of trip feed Parquet files landing under ``path``.
-
-    ``path`` is a folder, a glob, or a single file; the file source takes
-    only folders and globs, so a single file is named by a glob that
-    matches just itself.
-    """
-    if not os.path.isdir(path) and os.path.isfile(path):
-        path = path[:-1] + "[" + path[-1] + "]"
-    return (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(path))
+def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming read of trip feed Parquet files landing under ``path`` (a folder, glob or single file)."""
+    return landed_files(spark, path, FEED_SCHEMA, max_files_per_trigger)
 
 
 def trip_shape(records: DataFrame) -> DataFrame:
@@ -185,7 +177,8 @@ class FeedJob:
         held = _current_arrivals(tables)
         # A file may land twice within one batch.
         batch = batch.select(*FEED_SCHEMA.fieldNames()).dropDuplicates(["feed_offset"])
-        arrivals = tables.write(self._classify(batch, held),
+        # Rows of a date come together, so a batch adds few files to it.
+        arrivals = tables.write(self._classify(batch, held).hint("rebalance", "dropoff_date"),
                                 "arrivals", attempt, partition_by=("dropoff_date",))
         replaced = tables.write(arrivals.where(F.col("replaces").isNotNull())
                                 .select(F.col("replaces").alias("feed_offset")), "replaced", attempt)
@@ -212,8 +205,9 @@ class FeedJob:
 
     def _classify(self, batch: DataFrame, held: DataFrame) -> DataFrame:
         """The arrivals of a batch that are not stored yet, with their status and the offset each replaces."""
-        marked = mark_first_arrivals(batch).withColumn("dropoff_date", utc_date(F.col("tpep_dropoff_datetime")))
-        dates = [r[0] for r in marked.select("dropoff_date").distinct().limit(MAX_DATE_FILTER + 1).collect()]
+        batch = batch.withColumn("dropoff_date", utc_date(F.col("tpep_dropoff_datetime")))
+        marked = mark_first_arrivals(batch)
+        dates = [r[0] for r in batch.select("dropoff_date").distinct().limit(MAX_DATE_FILTER + 1).collect()]
         if len(dates) <= MAX_DATE_FILTER:
             by_date = F.coalesce(F.col("dropoff_date").isin([d for d in dates if d is not None]), F.lit(False))
             held = held.where(by_date | F.col("dropoff_date").isNull() if None in dates else by_date)
@@ -255,9 +249,7 @@ class FeedJob:
 
     def run(self, source: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         """Start the stream from ``source``; with ``available_now`` it stops when the input is consumed."""
-        writer = source.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-        return writer.start()
+        return run_batches(source, self.process, checkpoint, available_now)
 
 
 def loaded_trips(spark: SparkSession, out: str) -> DataFrame:

@@ -111,3 +111,15 @@ def test_a_file_that_lands_twice_in_one_batch_loads_once(spark, data_root, tmp_p
     feed.FeedJob(str(tmp_path), find_links=False).process(whole.union(whole), 0)
     want = feed.classify_feed(whole).where("status = 'loaded'").select("feed_offset")
     assert bag(feed.loaded_trips(spark, str(tmp_path)).select("feed_offset").collect()) == bag(want.collect())
+
+
+def test_waiting_files_are_taken_together_and_stored_in_few_files(spark, feed_table, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    _land(feed_table, str(landing), 6, range(6))
+    out = str(tmp_path / "out")
+    feed.FeedJob(out, find_links=False).run(feed.feed_stream(spark, str(landing)), str(tmp_path / "checkpoint")).awaitTermination()
+    assert spark.read.parquet(f"{out}/commits").count() == 1
+    stored = spark.read.parquet(f"{out}/arrivals")
+    assert stored.count() == feed_table.num_rows
+    assert len(stored.inputFiles()) == stored.select("dropoff_date").distinct().count()
