@@ -14,8 +14,6 @@ more than once. Each micro-batch
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farelink.storage import CommittedTables, new_attempt
 from farelink.schema import RAW_COLUMNS, RAW_FIELDS
 from farelink.sources.csv_lines import classified_lines
+from farelink.streaming.batches import landed_files, run_batches
 
 LINE_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType(), True),
@@ -37,12 +36,9 @@ _CLASSIFIED_SCHEMA = T.StructType(
 )
 
 
-def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of line files landing under ``path`` (a folder, glob or single file)."""
-    if not os.path.isdir(path) and os.path.isfile(path):
-        path = path[:-1] + "[" + path[-1] + "]"
-    return spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
-
+    return landed_files(spark, path, LINE_SCHEMA, max_files_per_trigger)
 
 
 class CsvIngestJob:
@@ -80,9 +76,7 @@ class CsvIngestJob:
 
     def run(self, source: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         """Start the stream from ``source``; with ``available_now`` it stops when the input is consumed."""
-        writer = source.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-        return writer.start()
+        return run_batches(source, self.process, checkpoint, available_now)
 
 
 def _classified(spark: SparkSession, out: str, kind: str) -> DataFrame:
