@@ -104,6 +104,20 @@ def test_bucketed_join_equals_brute_force(spark, specs, cell_factor, partitions,
     assert bag(got) == bag(_brute(rows, window_s, distance_m))
 
 
+def test_few_small_windows_lie_in_several_cells(spark):
+    def copies(window_s, distance_m):
+        """Mean number of cells that a window touches."""
+        window_us, delta = F.lit(window_s * 1_000_000).cast("bigint"), F.lit(delta_degrees(distance_m))
+        bucket, side = linking.cell_size(window_us, delta)
+        time, place = spark.range(1).select(window_us / bucket, 2 * delta / side).first()
+        return (1 + time) * (1 + place) ** 2
+
+    assert copies(60, 20.0) < 1.5
+    assert copies(60, 1e-6) < 1.1
+    # Larger cells would hold too many trips.
+    assert copies(15, 2000.0) == pytest.approx(1.5**3)
+
+
 def test_wider_tolerance_never_removes_links(spark):
     rows = [trip(i * 7, LAT + (i % 5) * D / 3, LNG - (i % 3) * D / 2, i * 7 + 20 + i % 40,
                  LAT + (i % 4) * D / 2, LNG - (i % 6) * D / 3) for i in range(60)]
