@@ -94,16 +94,17 @@ def late_condition(late_after: timedelta = LATE_AFTER) -> Column:
 
 
 def mark_first_arrivals(rows: DataFrame) -> DataFrame:
-    """Add ``_first``: true on the smallest feed_offset of each record among ``rows``.
+    """Add ``_first``: true on the smallest feed_offset of each record among ``rows``, where no offset repeats.
 
     The minimum is a grouped aggregate, partial on the map side, so a
-    record sent many times is combined before the shuffle.
+    record sent many times is combined before the shuffle. The rows are then
+    found by their offset alone.
     """
-    firsts = rows.groupBy(*RAW_COLUMNS).agg(F.min("feed_offset").alias("_first_offset"))
-    return (
-        rows.alias("r").join(firsts.alias("f"), _same_record("r", "f"), "inner")
-        .select("r.*", (F.col("r.feed_offset") == F.col("f._first_offset")).alias("_first"))
-    )
+    # With both columns it reads the rows just as the join does, so Spark prepares them once for both.
+    first = F.min(F.struct("feed_offset", "received_at"))
+    firsts = rows.groupBy(*RAW_COLUMNS).agg(first.alias("_arrival")).select("_arrival.feed_offset", F.lit(True).alias("_is_first"))
+    return (rows.join(firsts, "feed_offset", "left")
+            .select(*rows.columns, F.coalesce("_is_first", F.lit(False)).alias("_first")))
 
 
 def classify_feed(feed: DataFrame, late_after: timedelta = LATE_AFTER) -> DataFrame:
@@ -175,10 +176,10 @@ class FeedJob:
         if tables.is_committed(work):
             return
         held = _current_arrivals(tables)
-        # A file may land twice within one batch.
-        batch = batch.select(*FEED_SCHEMA.fieldNames()).dropDuplicates(["feed_offset"])
+        # The first batch has nothing to be compared or linked with.
+        begun = tables.has_commits()
         # Rows of a date come together, so a batch adds few files to it.
-        arrivals = tables.write(self._classify(batch, held).hint("rebalance", "dropoff_date"),
+        arrivals = tables.write(self._classify(batch, held if begun else None).hint("rebalance", "dropoff_date"),
                                 "arrivals", attempt, partition_by=("dropoff_date",))
         replaced = tables.write(arrivals.where(F.col("replaces").isNotNull())
                                 .select(F.col("replaces").alias("feed_offset")), "replaced", attempt)
@@ -193,7 +194,7 @@ class FeedJob:
             trip_changes = trip_changes.unionByName(dropped.withColumn("change", F.lit(-1)))
         self._write_trip_counts(tables, attempt, trip_changes)
         if self.find_links:
-            links = tables.write(self._new_links(new_trips, held_trips), "links", attempt)
+            links = tables.write(self._new_links(new_trips, held_trips if begun else None), "links", attempt)
             link_changes = links.withColumn("change", F.lit(1))
             if out_of_order:
                 link_changes = link_changes.unionByName(
@@ -203,17 +204,22 @@ class FeedJob:
                          .agg(F.sum("change").alias("links")), "link_counts", attempt)
         tables.commit(work, attempt)
 
-    def _classify(self, batch: DataFrame, held: DataFrame) -> DataFrame:
-        """The arrivals of a batch that are not stored yet, with their status and the offset each replaces."""
-        batch = batch.withColumn("dropoff_date", utc_date(F.col("tpep_dropoff_datetime")))
-        marked = mark_first_arrivals(batch)
-        dates = [r[0] for r in batch.select("dropoff_date").distinct().limit(MAX_DATE_FILTER + 1).collect()]
-        if len(dates) <= MAX_DATE_FILTER:
-            by_date = F.coalesce(F.col("dropoff_date").isin([d for d in dates if d is not None]), F.lit(False))
-            held = held.where(by_date | F.col("dropoff_date").isNull() if None in dates else by_date)
-        seen = held.select(F.col("feed_offset").alias("_held"), *RAW_COLUMNS)
-        compared = (marked.alias("n").join(seen.alias("s"), _same_record("n", "s"), "left").select("n.*", "s._held")
-                    .where(F.col("_held").isNull() | (F.col("feed_offset") != F.col("_held"))))
+    def _classify(self, batch: DataFrame, held: DataFrame | None) -> DataFrame:
+        """The arrivals of a batch that are not ``held`` yet, with their status and the offset each replaces."""
+        # A file may land twice within one batch.
+        marked = mark_first_arrivals(batch.select(*FEED_SCHEMA.fieldNames()).dropDuplicates(["feed_offset"]))
+        date = utc_date(F.col("tpep_dropoff_datetime")).alias("dropoff_date")
+        marked = marked.select("*", date)
+        if held is None:
+            compared = marked.withColumn("_held", F.lit(None).cast("bigint"))
+        else:
+            dates = [r[0] for r in batch.select(date).distinct().limit(MAX_DATE_FILTER + 1).collect()]
+            if len(dates) <= MAX_DATE_FILTER:
+                by_date = F.coalesce(F.col("dropoff_date").isin([d for d in dates if d is not None]), F.lit(False))
+                held = held.where(by_date | F.col("dropoff_date").isNull() if None in dates else by_date)
+            seen = held.select(F.col("feed_offset").alias("_held"), *RAW_COLUMNS)
+            compared = (marked.alias("n").join(seen.alias("s"), _same_record("n", "s"), "left").select("n.*", "s._held")
+                        .where(F.col("_held").isNull() | (F.col("feed_offset") != F.col("_held"))))
         status = (
             F.when(~F.col("_first") | F.coalesce(F.col("feed_offset") > F.col("_held"), F.lit(False)), F.lit("resend"))
             .when(late_condition(self.late_after), F.lit("late"))
@@ -224,7 +230,7 @@ class FeedJob:
                 .withColumn("replaces", F.when(F.col("status") != "resend", F.col("_held")))
                 .select(*_ARRIVALS.fieldNames()))
 
-    def _new_links(self, new_trips: DataFrame, held_trips: DataFrame) -> DataFrame:
+    def _new_links(self, new_trips: DataFrame, held_trips: DataFrame | None) -> DataFrame:
         links = links_touching(new_trips, held_trips, self.duration, self.distance_m, keep=("feed_offset",))
         return links.select(
             F.col("from_feed_offset").alias("from_offset"),

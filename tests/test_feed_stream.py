@@ -123,3 +123,21 @@ def test_waiting_files_are_taken_together_and_stored_in_few_files(spark, feed_ta
     stored = spark.read.parquet(f"{out}/arrivals")
     assert stored.count() == feed_table.num_rows
     assert len(stored.inputFiles()) == stored.select("dropoff_date").distinct().count()
+
+
+def test_rows_are_prepared_once_to_find_first_arrivals(spark, feed_path):
+    rows = spark.read.parquet(feed_path).dropDuplicates(["feed_offset"])
+    marked = feed.mark_first_arrivals(rows)
+    assert marked.where("_first").count() == rows.select(*feed.RAW_COLUMNS).distinct().count()
+    marked.collect()
+    assert "ReusedExchange" in marked._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_first_batch_looks_for_no_earlier_trips(spark, data_root, tmp_path, monkeypatch):
+    held, links_touching = [], feed.links_touching
+    monkeypatch.setattr(feed, "links_touching", lambda new, old, *a, **b: held.append(old) or links_touching(new, old, *a, **b))
+    whole = spark.read.parquet(f"{data_root}/sf0.001/trip_feed.parquet")
+    job = feed.FeedJob(str(tmp_path))
+    job.process(whole.where("feed_offset % 2 = 0"), 0)
+    job.process(whole.where("feed_offset % 2 = 1"), 1)
+    assert held[0] is None and held[1] is not None
