@@ -216,3 +216,18 @@ def test_a_thousand_settings_share_one_join(spark):
     assert len(got) == 1001
     for i in (0, 7, 39, 1000):
         assert got[i] == len(_brute(rows, i % 40, 10.0 + i % 3 * 5))
+
+
+def test_settings_within_others_are_read_from_their_links(spark, monkeypatch):
+    rows = [trip(-600 + k, 40.7, -74.0, 7 * k, 40.7 + k % 5 * 1e-4, -74.0 + k % 3 * 1e-4) for k in range(40)]
+    rows += [trip(9 * k, 40.7 + k % 4 * 1e-4, -74.0, 5000 + k, 40.0, -73.0) for k in range(40)]
+    trips = trips_df(spark, rows)
+    settings = [(60, 20.0), (30, 10.0), (300, 100.0), (15, 2000.0)]
+    joined, join_settings = [], linking._join_settings
+    monkeypatch.setattr(linking, "_join_settings", lambda froms, *a: joined.append(froms) or join_settings(froms, *a))
+    found = linking.link_events_by_setting(trips, spark.createDataFrame(settings, "window_seconds long, distance_m double"))
+    assert {tuple(r) for r in joined[0].select(*linking.SETTING).distinct().collect()} == {(300, 100.0), (15, 2000.0)}
+    for window, distance in settings:
+        want = linking.link_events(trips, window, distance)
+        got = found.where((F.col("window_seconds") == window) & (F.col("distance_m") == distance)).select(*want.columns)
+        assert bag(got.collect()) == bag(want.collect()) and not want.isEmpty()
