@@ -37,6 +37,16 @@ def test_ids_equal_those_of_the_public_library():
             assert np.frombuffer(ids, "<u4").tolist() == encoding.encode_ordinary(text or ""), repr(text)
 
 
+def test_a_large_batch_is_cut_into_pieces_bit_by_bit():
+    ranks, encoding = reference()
+    text = "some words " * 1000
+    batch = pa.RecordBatch.from_arrays([pa.array([text] * 100)], ["text"])
+    blocks = list(byte_bpe.encoded_blocks([batch], ranks, "text"))
+    assert all(rows.num_rows * len(text) <= 250_000 for rows, _ in blocks)
+    want = encoding.encode_ordinary(text)
+    assert [np.frombuffer(ids, "<u4").tolist() for _, found in blocks for ids in found] == [want] * 100
+
+
 def test_a_piece_that_is_a_token_stays_whole():
     ranks, _ = reference()
     tokens = list(ranks)
