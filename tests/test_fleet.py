@@ -9,7 +9,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from farelink.operators import linking
+from farelink.operators import linking, nearest
 from farelink.operators.demand import forecast_pickups
 from farelink.operators.nearest import nearest_free_taxis
 from farelink.operators.occupancy import taxis_in_use_by_hour
@@ -75,6 +75,25 @@ def test_nearest_free_taxi_equals_a_search_of_all(spark, tmp_path):
     assert nearest_free_taxis(trips_df(spark, []), str(tmp_path / "none")).count() == 0
 
 
+def test_crowded_slots_are_searched_by_cells(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(nearest, "CROWDED_SLOT", 20)
+    test_nearest_free_taxi_equals_a_search_of_all(spark, tmp_path)
+    assert (tmp_path / "work" / "pickups_far").exists()
+
+
+def test_slots_with_few_taxis_need_no_cells(spark, tmp_path):
+    rows = [trip(60 * i, LAT + i, LNG, 60 * i + 50, LAT + i, LNG) for i in range(20)]
+    found = nearest_free_taxis(trips_df(spark, rows), str(tmp_path / "work")).orderBy("pickup_time").collect()
+    assert [r.free_lat for r in found] == [None] + [LAT + i for i in range(19)]
+    assert not (tmp_path / "work" / "pickups_far").exists()
+
+
+def test_of_taxis_at_one_point_the_last_of_the_slot_before_is_given(spark, tmp_path):
+    rows = [trip(s - 10, LAT, LNG + 1, s, LAT, LNG) for s in (100, 200, 310, 320)] + [trip(350 + i, LAT, LNG, 900, LAT + 1, LNG) for i in range(40)]
+    found = nearest_free_taxis(trips_df(spark, rows), str(tmp_path / "work")).where("pickup_lng = %r" % LNG).collect()
+    assert {r.free_time for r in found} == {at(200).replace(tzinfo=None)}
+
+
 def test_forecast_follows_the_hour_of_the_day(spark, tmp_path):
     """Five days of a made-up daily cycle, and one record of a wrong clock."""
     rows = [trip(3600 * h + i, LAT + i % 3, LNG, 3600 * h + i + 60, LAT, LNG) for h in range(120) for i in range(6 * (1 + h % 24 // 6))]
