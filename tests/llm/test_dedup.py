@@ -111,6 +111,16 @@ def test_texts_with_one_footer_stay_apart(spark):
     assert [(r.doc_id, r.component_id) for r in found] == [(5000, 7)]
 
 
+def test_near_copies_of_one_text_meet_a_few_times_each(spark):
+    """Made-up copies of one text, each with one word changed."""
+    words = [f"w{k}" for k in range(200)]
+    rows = [(i, " ".join([*words[:i], "other", *words[i + 1:]])) for i in range(200)]
+    leaders = near_duplicates.signatures(spark.createDataFrame(rows, "doc_id bigint, text string")).select("doc_id", "bands")
+    meetings = near_duplicates.bucket_meetings(leaders)
+    assert meetings.count() < 2 * len(rows)
+    assert [r["count"] for r in component_ids(meetings).groupBy("component_id").count().collect()] == [len(rows)]
+
+
 def test_near_vectors_match_all_pairs(spark, monkeypatch):
     """A hot direction in blocks, pairs just above the threshold (recall), and vectors that can't be linked."""
     rng = np.random.default_rng(5)
