@@ -1,8 +1,9 @@
 """Byte-level BPE encoding and decoding of text columns.
 
 Texts are cut into pieces (``pretokens``) and each piece is merged by the
-ranks of the vocabulary. Merged pieces are kept in a cache of bounded size,
-so the pair merging runs about once for each different piece of a task.
+ranks of the vocabulary. Merged pieces are kept in a cache of bounded size
+that the tasks of a worker process share, so the pair merging runs about once
+for each different piece that the process meets.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ import os
 from collections.abc import Iterable, Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
+from itertools import compress
+from operator import not_
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +24,7 @@ from pyspark.sql.types import BinaryType
 from farelink.llm.pretokens import piece_starts, pieces
 from farelink.llm.text_arrays import add_columns, text_blocks
 
-# Pieces remembered by a task; a full cache starts anew, which changes nothing but time.
+# Pieces remembered by a worker process; a full cache starts anew, which changes nothing but time.
 CACHE_PIECES = 100_000
 # Bytes of text cut into pieces at a time. A piece takes many times its bytes while it is a Python object.
 BLOCK_BYTES = 250_000
@@ -126,18 +129,29 @@ class Merger:
         return out
 
 
-def encoded_blocks(batches: Iterable[pa.RecordBatch], ranks: dict[bytes, int],
-                   text: str, cache_pieces: int = CACHE_PIECES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Blocks of rows with the ids of each row."""
-    merger, known = Merger(ranks), {}
+@cache
+def merged_pieces(vocabulary: str) -> tuple[Merger, dict[bytes, bytes]]:
+    """What the tasks of one process share: the merger, and the ids of pieces merged so far."""
+    return Merger(read_ranks(vocabulary)), {}
+
+
+def encoded_blocks(batches: Iterable[pa.RecordBatch], ranks: dict[bytes, int], text: str, cache_pieces: int = CACHE_PIECES,
+                   shared: tuple[Merger, dict[bytes, bytes]] | None = None) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Blocks of rows with the ids of each row. ``shared`` are the ``merged_pieces`` to use and add to."""
+    merger, known = shared or (Merger(ranks), {})
     for rows, data, offsets in text_blocks(batches, text, BLOCK_BYTES):
         starts = piece_starts(data, offsets)
         found = pieces(data, starts)
         if len(known) > cache_pieces:
             known.clear()
-        new = list(set(found).difference(known))
-        known.update(zip(new, merger.merge(new)))
-        ids = list(map(known.__getitem__, found))
+        ids = list(map(known.get, found))
+        # No piece is empty, and so none has empty ids.
+        missing = list(compress(range(len(ids)), map(not_, ids)))
+        if missing:
+            new = list({found[i] for i in missing})
+            known.update(zip(new, merger.merge(new)))
+            for i in missing:
+                ids[i] = known[found[i]]
         first = np.searchsorted(starts, offsets).tolist()
         yield rows, [b"".join(ids[a:b]) for a, b in zip(first, first[1:])]
 
@@ -157,7 +171,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
         ranks = read_ranks(vocabulary)
         lengths = np.zeros(max(ranks.values()) + 1, "<u4")
         lengths[list(ranks.values())] = list(map(len, ranks))
-        for rows, found in encoded_blocks(batches, ranks, text):
+        for rows, found in encoded_blocks(batches, ranks, text, shared=merged_pieces(vocabulary)):
             columns = [pa.array(found, pa.binary())]
             if offsets:
                 ends = [np.cumsum(lengths[np.frombuffer(x, "<u4")], dtype="<u4").tobytes() for x in found]

@@ -15,13 +15,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from farelink.llm.byte_bpe import encoded_blocks, read_ranks
+from farelink.llm.byte_bpe import encoded_blocks, merged_pieces, read_ranks
 
 ROW_TOKENS = 2048
 # Tokens packed together; a larger pool wastes less room and takes more memory.
 POOL_TOKENS = 1_000_000
-# Merged pieces remembered by a task: more than in plain encoding, as no ids go through a second task here.
-CACHE_PIECES = 1_000_000
+# Merged pieces remembered by a process: more than in plain encoding, as no ids go through a second task here.
+CACHE_PIECES = 500_000
 
 
 class RoomTree:
@@ -113,7 +113,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, row_tokens: int = ROW_TOKEN
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc_ids, ids, held = [], [], 0
-        for rows, found in encoded_blocks(batches, read_ranks(vocabulary), "text", CACHE_PIECES):
+        for rows, found in encoded_blocks(batches, read_ranks(vocabulary), "text", CACHE_PIECES, merged_pieces(vocabulary)):
             doc_ids += rows.column(0).to_pylist()
             ids += [np.frombuffer(x, "<u4") for x in found]
             held += sum(map(len, found)) // 4

@@ -70,6 +70,19 @@ def test_decoding_gives_the_text_back(spark):
     assert byte_bpe.encode(docs.limit(0), path).count() == 0
 
 
+def test_pieces_merged_by_one_task_are_known_to_the_next(monkeypatch):
+    ranks, encoding = reference()
+    merged, merge = [], byte_bpe.Merger.merge
+    monkeypatch.setattr(byte_bpe.Merger, "merge", lambda self, pieces: merged.extend(pieces) or merge(self, pieces))
+    text = "zyxomatic quorbles, 12 quorbles"
+    for _ in range(2):
+        batch = pa.RecordBatch.from_arrays([pa.array([text])], ["text"])
+        shared = byte_bpe.merged_pieces(byte_bpe.default_vocabulary())
+        (_, found), = byte_bpe.encoded_blocks([batch], ranks, "text", shared=shared)
+        assert np.frombuffer(found[0], "<u4").tolist() == encoding.encode_ordinary(text)
+    assert merged.count(b" quorbles") == 1
+
+
 def test_best_fit_packs_like_a_plain_search():
     draw = random.Random(1)
     for _ in range(200):
