@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from farelink.plans import link_reports
+from farelink.plans import chain_reports, link_reports
 from farelink.plans.trip_reports import clean_trip_table
 
 
@@ -28,3 +28,14 @@ def test_summary_plan_has_an_equi_join_and_no_python(spark, small_dir):
     plan = _formatted(link_reports.summary(spark, small_dir))
     assert "HashJoin" in plan or "SortMergeJoin" in plan
     assert "Python" not in plan and "CartesianProduct" not in plan
+
+
+def test_trips_are_shuffled_once_to_learn_their_chain(spark, small_dir):
+    # Tables of linked trips are too large to broadcast when there are many trips.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _formatted(chain_reports.trip_chains(spark, small_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffled = [part for part in plan.split("\n\n") if ") Exchange\n" in part]
+    assert sum("passengers#" in part for part in shuffled) == 1
